@@ -4,29 +4,28 @@ The percentile at fractional position ``q*(n-1)`` of a group's sorted values is
 found from a value histogram: ``(group, value) -> count`` is a partial
 aggregation (duplicates are combined map-side), and only the histogram — whose
 size is the number of distinct values, e.g. distinct latencies in a bucket — is
-scanned in order. The interpolation is done in integer arithmetic, so
-``trunc(lo + (hi - lo) * frac)`` is exact and never suffers from 24.999...
-style rounding.
+scanned in order. No group's raw rows are ever collected into one task.
+
+Interpolation uses the customary double-precision formula
+``lo + (hi - lo) * (pos - floor(pos))`` with ``pos = (n - 1) * q``, the same
+arithmetic as SQL ``quantile_cont``/``percentile``, so truncated results agree
+with those tools to the last unit.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from fractions import Fraction
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _as_fraction(q) -> Fraction:
-    return Fraction(str(q)).limit_denominator(1_000_000)
-
-
 def exact_percentiles(df: DataFrame, by: Sequence[str], value: str,
-                      quantiles: dict[str, float], rows_col: str = "rows") -> DataFrame:
+                      quantiles: dict[str, float], rows_col: str = "rows",
+                      sum_col: str | None = None) -> DataFrame:
     """One row per ``by`` group: ``rows_col`` (count) and one long column per
     entry of ``quantiles`` (name -> q), the linear-interpolated percentile
-    truncated toward zero. Null values are ignored."""
+    truncated toward zero. Null values are ignored. ``sum_col`` optionally
+    adds the exact sum of the values."""
     by = list(by)
     hist = (df.where(F.col(value).isNotNull())
             .groupBy(*by, value).agg(F.count(F.lit(1)).alias("_cnt")))
@@ -36,27 +35,21 @@ def exact_percentiles(df: DataFrame, by: Sequence[str], value: str,
                 .withColumn("_n", F.sum("_cnt").over(whole))
                 .withColumn("_lo", F.col("_hi") - F.col("_cnt")))
     aggs = [F.first("_n").alias(rows_col)]
-    picks = {}
+    if sum_col:
+        aggs.append(F.sum(F.col(value) * F.col("_cnt")).alias(sum_col))
     for name, q in quantiles.items():
-        fr = _as_fraction(q)
-        num, den = fr.numerator, fr.denominator
-        scaled = (F.col("_n") - 1) * F.lit(num)
-        idx_lo = F.floor(scaled / F.lit(den)).cast("long")
-        rem = scaled - idx_lo * F.lit(den)
-        idx_hi = F.when(rem > 0, idx_lo + 1).otherwise(idx_lo)
+        pos = (F.col("_n") - 1).cast("double") * F.lit(float(q))
+        idx_lo = F.floor(pos).cast("long")
+        idx_hi = F.ceil(pos).cast("long")
         in_lo = (F.col("_lo") <= idx_lo) & (idx_lo < F.col("_hi"))
         in_hi = (F.col("_lo") <= idx_hi) & (idx_hi < F.col("_hi"))
         aggs += [F.min(F.when(in_lo, F.col(value))).alias(f"_{name}_lo"),
                  F.min(F.when(in_hi, F.col(value))).alias(f"_{name}_hi"),
-                 F.first(rem).alias(f"_{name}_rem")]
-        picks[name] = den
+                 F.first(pos - idx_lo).alias(f"_{name}_frac")]
     out = hist.groupBy(*by).agg(*aggs)
-    cols = [*[F.col(c) for c in by], F.col(rows_col)]
-    for name, den in picks.items():
-        lo, hi, rem = F.col(f"_{name}_lo"), F.col(f"_{name}_hi"), F.col(f"_{name}_rem")
-        step = (hi - lo) * rem  # exact numerator of the fractional part, times den
-        floor_part = F.floor(step / F.lit(den)).cast("long")
-        ceil_part = (-F.floor(-step / F.lit(den))).cast("long")
-        positive = lo * F.lit(den) + step >= 0
-        cols.append(F.when(positive, lo + floor_part).otherwise(lo + ceil_part).alias(name))
+    cols = [*[F.col(c) for c in by], F.col(rows_col)] + ([F.col(sum_col)] if sum_col else [])
+    for name in quantiles:
+        lo = F.col(f"_{name}_lo").cast("double")
+        hi = F.col(f"_{name}_hi").cast("double")
+        cols.append((lo + (hi - lo) * F.col(f"_{name}_frac")).cast("long").alias(name))
     return out.select(*cols)

@@ -10,11 +10,20 @@ from __future__ import annotations
 from importlib import resources
 
 
+def _fragment(name: str) -> str:
+    return resources.files(__package__).joinpath("sql", f"_{name}.sql").read_text().strip()
+
+
 def reference_sql(name: str) -> str:
-    """SQL text stating what the plan ``name`` returns, over views named after the tables."""
-    return resources.files(__package__).joinpath("sql", f"{name}.sql").read_text()
+    """SQL text stating what the plan ``name`` returns, over views named after the tables.
+
+    ``{{parsed_output}}`` in a file stands for the shared parsed-output query.
+    """
+    text = resources.files(__package__).joinpath("sql", f"{name}.sql").read_text()
+    return text.replace("{{parsed_output}}", _fragment("parsed_output"))
 
 
 def reference_sql_names() -> list[str]:
     folder = resources.files(__package__).joinpath("sql")
-    return sorted(p.name[:-4] for p in folder.iterdir() if p.name.endswith(".sql"))
+    return sorted(p.name[:-4] for p in folder.iterdir()
+                  if p.name.endswith(".sql") and not p.name.startswith("_"))
