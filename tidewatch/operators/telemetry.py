@@ -46,8 +46,9 @@ def counter_rates(counters: DataFrame, by: list[str], order: list[str],
                   columns: dict[str, str]) -> DataFrame:
     """Per-second rates of cumulative counters between consecutive snapshots of
     each series; a reset (the counter fell), a missing value or a clock that
-    did not advance gives null. ``columns`` maps counter -> rate column."""
-    w = Window.partitionBy(*by).orderBy(*order)
+    did not advance gives null. ``columns`` maps counter -> rate column.
+    Snapshots without a time sort last."""
+    w = Window.partitionBy(*by).orderBy(*[F.col(c).asc_nulls_last() for c in order])
     d = counters.withColumn("_pts", F.lag("ts").over(w)).withColumn("_n", F.row_number().over(w))
     for c in columns:
         d = d.withColumn(f"_p_{c}", F.lag(c).over(w))

@@ -7,6 +7,7 @@ over the same tables; the tests run those in DuckDB and compare.
 
 from __future__ import annotations
 
+import re
 from importlib import resources
 
 
@@ -17,10 +18,16 @@ def _fragment(name: str) -> str:
 def reference_sql(name: str) -> str:
     """SQL text stating what the plan ``name`` returns, over views named after the tables.
 
-    ``{{parsed_output}}`` in a file stands for the shared parsed-output query.
+    ``{{piece}}`` in a file stands for the shared query ``sql/_piece.sql``.
     """
     text = resources.files(__package__).joinpath("sql", f"{name}.sql").read_text()
-    return text.replace("{{parsed_output}}", _fragment("parsed_output"))
+    for _ in range(5):
+        found = re.findall(r"\{\{(\w+)\}\}", text)
+        if not found:
+            break
+        for piece in set(found):
+            text = text.replace("{{" + piece + "}}", _fragment(piece))
+    return text
 
 
 def reference_sql_names() -> list[str]:
