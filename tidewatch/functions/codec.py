@@ -8,7 +8,7 @@ aside instead of failing the job.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _SIGNED_INT = r"^-?[0-9]+$"
@@ -27,16 +27,28 @@ def _int_token(tok: Column, pattern: str) -> Column:
     return F.when(tok.rlike(pattern), tok.try_cast("long"))
 
 
-def decode_input(value: Column) -> Column:
-    """Decode an input-topic value into ``struct(input_ts, data, reason)``.
+def with_evaluated(df: DataFrame, name: str, expr: Column) -> DataFrame:
+    """Add ``expr`` as column ``name``, evaluated exactly once per row.
+
+    Field accesses on a parsed struct would otherwise be inlined by the
+    optimizer, re-running the parse for every reference. A one-element
+    ``explode`` is a generator the optimizer does not inline through.
+    """
+    return df.select("*", F.explode(F.array(expr)).alias(name))
+
+
+def input_tokens(value: Column) -> Column:
+    """Tokens of an input-topic value, split on single spaces."""
+    return F.split(value.cast("string"), " ", -1)
 
-    The value is split on single spaces (two spaces make an empty token);
-    token 1 is the creation time, token 2 the non-negative sequence id and
+
+def decode_tokens(value: Column, tokens: Column) -> Column:
+    """``struct(input_ts, data, reason)`` from a value and its :func:`input_tokens`.
+
+    Token 1 is the creation time, token 2 the non-negative sequence id and
     further tokens are ignored. ``reason`` is null for a well-formed value,
     otherwise the first failing check of :data:`MALFORMED_REASONS`.
     """
-    text = value.cast("string")
-    tokens = F.split(text, " ", -1)
     tok1, tok2 = F.get(tokens, 0), F.get(tokens, 1)
     input_ts = _int_token(tok1, _SIGNED_INT)
     data = _int_token(tok2, _UNSIGNED_INT)
@@ -51,20 +63,49 @@ def decode_input(value: Column) -> Column:
         reason.alias("reason"))
 
 
-def parse_output(value: Column) -> Column:
-    """Parse an output-topic value into ``struct(input_ts, data, key)`` or null.
+def decode_input(value: Column) -> Column:
+    """Decode an input-topic value into ``struct(input_ts, data, reason)``
+    (see :func:`decode_tokens`). For large inputs prefer
+    :func:`decode_input_rows`, which splits each value once."""
+    return decode_tokens(value, input_tokens(value))
+
+
+def decode_input_rows(df: DataFrame, value: str = "value", out: str = "rec") -> DataFrame:
+    """Add ``out`` = decoded record of column ``value``, splitting each value once."""
+    d = with_evaluated(df, "_tokens", input_tokens(F.col(value)))
+    return d.withColumn(out, decode_tokens(F.col(value), F.col("_tokens"))).drop("_tokens")
+
+
+def output_json(value: Column) -> Column:
+    """The output-topic value parsed as JSON (null when it is not an object)."""
+    return F.from_json(value.cast("string"), OUTPUT_JSON_SCHEMA)
+
+
+def output_record(j: Column) -> Column:
+    """``struct(input_ts, data, key)`` from :func:`output_json`, or null.
 
     ``inputTS``, ``data`` and ``key`` must be JSON integers fitting 64 bits;
     ``inputTS`` may also be a string of decimal digits with an optional minus,
     as some writers quote it. White space between tokens is accepted.
     """
-    j = F.from_json(value.cast("string"), OUTPUT_JSON_SCHEMA)
     input_ts = _int_token(j["inputTS"], _SIGNED_INT)
     ok = input_ts.isNotNull() & j["data"].isNotNull() & j["key"].isNotNull()
     return F.when(ok, F.struct(input_ts.alias("input_ts"), j["data"].alias("data"),
                                j["key"].alias("key")))
 
 
+def parse_output(value: Column) -> Column:
+    """Parse an output-topic value into ``struct(input_ts, data, key)`` or null
+    (see :func:`output_record`). For large inputs prefer :func:`parse_output_rows`."""
+    return output_record(output_json(value))
+
+
+def parse_output_rows(df: DataFrame, value: str = "value", out: str = "rec") -> DataFrame:
+    """Add ``out`` = parsed record of column ``value``, parsing each value once."""
+    d = with_evaluated(df, "_json", output_json(F.col(value)))
+    return d.withColumn(out, output_record(F.col("_json"))).drop("_json")
+
+
 def encode_input(input_ts: Column, data: Column) -> Column:
     """Input-topic value bytes ``"<input_ts> <data>"``."""
     return F.concat_ws(" ", input_ts.cast("string"), data.cast("string")).cast("binary")

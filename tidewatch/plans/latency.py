@@ -88,9 +88,9 @@ def approx_latency_percentiles(spark: SparkSession, folder: str) -> DataFrame:
     return lt.approx_latency_percentiles(append_latency_job(spark, folder))
 
 
-def approx_delivered_ids(spark: SparkSession, folder: str, rsd: float = 0.005) -> DataFrame:
+def approx_delivered_ids(spark: SparkSession, folder: str, rsd: float = 0.007) -> DataFrame:
     """Approximate distinct records delivered per run against the exact row
-    count: a cheap loss/duplication signal (HyperLogLog++, ~0.4% error)."""
+    count: a cheap loss/duplication signal (HyperLogLog++, ~0.6% standard error)."""
     agg = parsed_output(spark, folder).groupBy("run_id").agg(
         F.count(F.lit(1)).alias("output_rows"),
         F.approx_count_distinct("data", rsd).alias("approx_distinct"))

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewatch.functions.codec import decode_input, floor_div
+from tidewatch.functions.codec import decode_input_rows, floor_div
 from tidewatch.functions.hashing import DEFAULT_SEED, md5_u32
 from tidewatch.functions.keys import (apply_coefficients, local_key, rekey_coefficients,
                                       rekey_times)
@@ -28,9 +28,8 @@ WINDOW_COLUMNS = ["run_id", "window_start", "group_key", "input_ts", "data", "ke
 
 def _decoded_input(spark: SparkSession, folder: str) -> DataFrame:
     """Input topic rows with the decoded record (malformed rows keep a reason)."""
-    log = tb.read_table(spark, folder, "input_log")
-    return log.select("run_id", "partition", "offset",
-                      decode_input(F.col("value")).alias("rec"))
+    log = tb.spread(tb.read_table(spark, folder, "input_log"))
+    return decode_input_rows(log.select("run_id", "partition", "offset", "value")).drop("value")
 
 
 def decoded_input_records(spark: SparkSession, folder: str) -> DataFrame:
@@ -42,11 +41,10 @@ def decoded_input_records(spark: SparkSession, folder: str) -> DataFrame:
 def malformed_input_report(spark: SparkSession, folder: str) -> DataFrame:
     """Input-topic records the decoder cannot read, with the first failing check,
     so they can be quarantined instead of failing the job."""
-    log = tb.read_table(spark, folder, "input_log")
-    rec = decode_input(F.col("value"))
-    return (log.select("run_id", "partition", "offset", rec["reason"].alias("reason"),
-                       F.col("value").cast("string").alias("value_text"))
-            .where(F.col("reason").isNotNull()))
+    log = tb.spread(tb.read_table(spark, folder, "input_log"))
+    return (decode_input_rows(log).where(F.col("rec.reason").isNotNull())
+            .select("run_id", "partition", "offset", F.col("rec.reason").alias("reason"),
+                    F.col("value").cast("string").alias("value_text")))
 
 
 def _map_runs(spark: SparkSession, folder: str, shuffle: bool,
@@ -92,11 +90,17 @@ def exactly_once_records(spark: SparkSession, folder: str) -> DataFrame:
                              _map_runs(spark, folder, shuffle=True, transactional=True))
 
 
+def window_params(params: DataFrame) -> DataFrame:
+    """Per-run window geometry plus the coefficients of f applied depth - 1
+    times (the maps before the window), computed once per run."""
+    return params.select("run_id", "depth", "key_space", "window_size_ms", "window_slide_ms",
+                         rekey_coefficients(F.col("depth") - 1, F.col("key_space"))
+                         .alias("_group_coeffs"))
+
+
 def _window_input(spark: SparkSession, folder: str, shuffle: bool) -> DataFrame:
     params = tb.run_params(spark, folder).where(F.col("shuffle") == F.lit(shuffle))
-    return (tb.messages(spark, folder)
-            .join(params.select("run_id", "depth", "key_space", "window_size_ms",
-                                "window_slide_ms"), "run_id"))
+    return tb.messages(spark, folder).join(window_params(params), "run_id")
 
 
 def keyed_window_records(msgs: DataFrame) -> DataFrame:
@@ -106,9 +110,12 @@ def keyed_window_records(msgs: DataFrame) -> DataFrame:
     earlier arrival of its run carried an event time at or past the window's
     end) — the rows an ascending watermark drops.
     """
-    coeffs = rekey_coefficients(F.col("depth") - 1, F.col("key_space"))
+    if "_group_coeffs" not in msgs.columns:
+        msgs = msgs.withColumn("_group_coeffs",
+                               rekey_coefficients(F.col("depth") - 1, F.col("key_space")))
     d = msgs.withColumn("group_key", F.when(F.col("depth") <= 1, F.col("key"))
-                        .otherwise(apply_coefficients(F.col("key"), coeffs, F.col("key_space"))))
+                        .otherwise(apply_coefficients(F.col("key"), F.col("_group_coeffs"),
+                                                      F.col("key_space"))))
     d = with_prior_max(d, ["run_id"], "seq", "input_ts", "_closed_before")
     d = win.explode_windows(d, "input_ts", F.col("window_size_ms"), F.col("window_slide_ms"),
                             closed_before="_closed_before")
