@@ -1,0 +1,132 @@
+"""The sliding-window job as a Structured Streaming query.
+
+The job's late-row rule is per run and per record: a record is left out of a
+window when an earlier arrival of its run already carried an event time at or
+past the window's end (an ascending watermark, 1 ms behind the greatest time
+seen). Spark's built-in watermark is global and advances per micro-batch, so
+its drops would depend on how the stream is cut. The query therefore keeps
+its own small state, per micro-batch, in tables under its work folder:
+
+* ``state/run_max`` — the greatest event time seen per run;
+* ``state/open`` — the partial reduce (row count, latest record) of every
+  window that can still receive rows.
+
+Both are bounded by runs x keys x overlapping windows, not by the stream's
+length. A window is emitted exactly when its run's event time reaches its end
+— from then on no record can enter it — and leaves the state. Every table is
+written per batch id and replaced if the batch is replayed, so a restart from
+the checkpoint neither loses nor repeats windows. At the end of a bounded
+replay :func:`flush` emits the windows that are still open.
+"""
+
+from __future__ import annotations
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from tidewatch.functions.codec import encode_output
+from tidewatch.functions.keys import apply_coefficients, rekey
+from tidewatch.operators import windows as win
+from tidewatch.operators.scan import with_prior_max
+from tidewatch.sinks import topics as sinks
+from tidewatch.streaming.runner import start_batches
+
+SURVIVOR = "struct<input_ts:bigint,seq:bigint,data:bigint,key:bigint>"
+
+
+def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None
+
+
+def _keys(keyed: bool) -> list[str]:
+    return ["run_id", "window_start"] + (["group_key"] if keyed else []) + [
+        "key_space", "window_size_ms"]
+
+
+def _finalise(windows: DataFrame, keyed: bool) -> DataFrame:
+    base = F.col("group_key") if keyed else F.col("_survivor.key")
+    key = F.when(F.col("n") == 1, base).otherwise(rekey(base, F.col("key_space")))
+    cols = ["run_id", "window_start"] + (["group_key"] if keyed else [])
+    out = windows.select(*cols, F.col("_survivor.input_ts").alias("input_ts"),
+                         F.col("_survivor.data").alias("data"), key.alias("key"), "n")
+    return out.withColumn("value", encode_output(F.col("input_ts"), F.col("data"), F.col("key")))
+
+
+def _batch_writer(params: DataFrame, work: str, keyed: bool):
+    keys = _keys(keyed)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        prev_max = _read_or_none(spark, sinks.batch_path(f"{work}/state/run_max", batch_id - 1))
+        prev_open = _read_or_none(spark, sinks.batch_path(f"{work}/state/open", batch_id - 1))
+        b = batch.join(params, "run_id")
+        if keyed:
+            b = b.withColumn("group_key", F.when(F.col("depth") <= 1, F.col("key")).otherwise(
+                apply_coefficients(F.col("key"), F.col("_group_coeffs"), F.col("key_space"))))
+        b = with_prior_max(b, ["run_id"], "seq", "input_ts", "_in_batch")
+        if prev_max is not None:
+            b = b.join(prev_max.select("run_id", F.col("max_ts").alias("_carry")), "run_id", "left")
+        else:
+            b = b.withColumn("_carry", F.lit(None).cast("long"))
+        b = b.withColumn("_prior", F.greatest("_carry", "_in_batch"))
+        rows = win.explode_windows(b, "input_ts", F.col("window_size_ms"),
+                                   F.col("window_slide_ms"), closed_before="_prior")
+        partial = rows.groupBy(*keys).agg(*win.latest_record())
+        if prev_open is not None:
+            partial = partial.unionByName(prev_open.select(*keys, "n", "_survivor"))
+        merged = partial.groupBy(*keys).agg(F.sum("n").alias("n"),
+                                            F.max("_survivor").alias("_survivor"))
+        run_max = b.groupBy("run_id").agg(F.max("input_ts").alias("max_ts"))
+        if prev_max is not None:
+            run_max = run_max.unionByName(prev_max.select("run_id", "max_ts"))
+        run_max = run_max.groupBy("run_id").agg(F.max("max_ts").alias("max_ts")).persist()
+        m = merged.join(run_max, "run_id").persist()
+        closed = F.col("window_start") + F.col("window_size_ms") <= F.col("max_ts")
+        sinks.write_batch(_finalise(m.where(closed), keyed), f"{work}/emitted", batch_id)
+        sinks.write_batch(m.where(~closed).select(*keys, "n", "_survivor"),
+                          f"{work}/state/open", batch_id)
+        sinks.write_batch(run_max, f"{work}/state/run_max", batch_id)
+        m.unpersist()
+        run_max.unpersist()
+    return write
+
+
+def start_window_query(messages: DataFrame, params: DataFrame, work: str, keyed: bool = True,
+                       available_now: bool = True) -> StreamingQuery:
+    """Start the window job over a stream of ``messages`` rows.
+
+    ``params`` comes from :func:`tidewatch.plans.pipelines.window_params`; runs
+    missing from it are skipped. Exact repeated records (same run and
+    ``seq``) are dropped with Spark's streaming deduplication.
+    """
+    deduped = messages.dropDuplicates(["run_id", "seq"])
+    return start_batches(deduped, _batch_writer(params, work, keyed),
+                         f"{work}/checkpoints/windows", available_now=available_now)
+
+
+def flush(spark: SparkSession, work: str, keyed: bool = True) -> None:
+    """End of a bounded replay: emit every window still open."""
+    run_max = _read_or_none(spark, f"{work}/state/run_max")
+    if run_max is None:
+        return
+    last = run_max.agg(F.max("batch_id")).first()[0]
+    open_windows = spark.read.parquet(sinks.batch_path(f"{work}/state/open", last))
+    open_windows.select(*_keys(keyed), "n", "_survivor").transform(
+        lambda d: _finalise(d, keyed)).write.mode("overwrite").parquet(f"{work}/flushed")
+
+
+def read_windows(spark: SparkSession, work: str, keyed: bool = True) -> DataFrame:
+    """Every window emitted over all starts of the job, each once."""
+    cols = ["run_id", "window_start"] + (["group_key"] if keyed else []) + [
+        "input_ts", "data", "key", "n"]
+    parts = [d.select(*cols) for d in (_read_or_none(spark, f"{work}/emitted"),
+                                       _read_or_none(spark, f"{work}/flushed")) if d is not None]
+    out = parts[0]
+    for d in parts[1:]:
+        out = out.unionByName(d)
+    return out.dropDuplicates(cols[:3] if keyed else cols[:2])
