@@ -12,10 +12,9 @@ def _events(spark: SparkSession, folder: str) -> DataFrame:
     return au.distinct_events(tb.read_table(spark, folder, "auction_events"))
 
 
-def auction_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """Every distinct event with its type, time, entity id and validity — the
-    catalogue the streaming ingest writes beside the person, auction and bid
-    tables and the quarantine of invalid events."""
+def auction_event_catalogue(spark: SparkSession, folder: str) -> DataFrame:
+    """Every distinct event with its type, time, entity id and validity (batch
+    form of the catalogue the streaming ingest writes)."""
     return au.classify(_events(spark, folder)).select(
         "event_id", "event_type", "event_time", "entity_id", "valid")
 

@@ -6,11 +6,11 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidewatch.plans import auctions, latency, pipelines, runs, telemetry, throughput
+from tidewatch.plans import auctions, latency, pipelines, runs, streams, telemetry, throughput
 
 Plan = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = (pipelines, latency, throughput, telemetry, runs, auctions)
+_MODULES = (pipelines, latency, throughput, telemetry, runs, streams, auctions)
 
 #: Plans exposed by name; each takes (spark, folder of table files).
 PLAN_NAMES = (
@@ -29,7 +29,8 @@ PLAN_NAMES = (
     "failed_tasks", "job_health", "active_outputs", "failure_timeline",
     "delivery_audit_job", "committed_delivery_audit", "run_config_validation", "run_summary",
     "auction_stream_ingest", "local_item_suggestion", "category_average_price", "hot_items",
-    "new_user_activity",
+    "new_user_activity", "streaming_output_dedup", "committed_output_stream",
+    "streaming_latency_ticks",
 )
 
 

@@ -22,14 +22,13 @@ replay :func:`flush` emits the windows that are still open.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidewatch.functions.codec import encode_output
 from tidewatch.functions.keys import apply_coefficients, rekey
 from tidewatch.operators import windows as win
-from tidewatch.operators.scan import with_prior_max
 from tidewatch.sinks import topics as sinks
 from tidewatch.streaming.runner import start_batches
 
@@ -68,12 +67,14 @@ def _batch_writer(params: DataFrame, work: str, keyed: bool):
         if keyed:
             b = b.withColumn("group_key", F.when(F.col("depth") <= 1, F.col("key")).otherwise(
                 apply_coefficients(F.col("key"), F.col("_group_coeffs"), F.col("key_space"))))
-        b = with_prior_max(b, ["run_id"], "seq", "input_ts", "_in_batch")
+        # a micro-batch is bounded by the trigger size, so a per-run window is safe here
+        before = Window.partitionBy("run_id").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
+        b = b.withColumn("_in_batch", F.max("input_ts").over(before))
         if prev_max is not None:
             b = b.join(prev_max.select("run_id", F.col("max_ts").alias("_carry")), "run_id", "left")
         else:
             b = b.withColumn("_carry", F.lit(None).cast("long"))
-        b = b.withColumn("_prior", F.greatest("_carry", "_in_batch"))
+        b = b.withColumn("_prior", F.greatest("_carry", "_in_batch")).persist()
         rows = win.explode_windows(b, "input_ts", F.col("window_size_ms"),
                                    F.col("window_slide_ms"), closed_before="_prior")
         partial = rows.groupBy(*keys).agg(*win.latest_record())
@@ -93,6 +94,7 @@ def _batch_writer(params: DataFrame, work: str, keyed: bool):
         sinks.write_batch(run_max, f"{work}/state/run_max", batch_id)
         m.unpersist()
         run_max.unpersist()
+        b.unpersist()
     return write
 
 
