@@ -29,16 +29,24 @@ def _block(order: str, block: int):
 
 
 def with_prior_max(df: DataFrame, by: Sequence[str], order: str, value: str,
-                   out: str, block: int = DEFAULT_BLOCK) -> DataFrame:
+                   out: str, block: int = DEFAULT_BLOCK, dedupe: bool = False) -> DataFrame:
     """Add ``out``: the greatest ``value`` among rows of the same ``by`` group
-    whose ``order`` is smaller (null for the first row). ``order`` must be
-    unique within a group."""
+    whose ``order`` is smaller (null for the first row).
+
+    ``order`` must be unique within a group — or, with ``dedupe``, rows equal
+    in ``by`` and ``order`` must be exact copies: they are then removed inside
+    the same (group, block) partitioning the scan needs, so the rows are
+    shuffled once for both. Copies never change a maximum, so block summaries
+    are taken before removing them.
+    """
     by = list(by)
     blk = "_scan_block"
     d = df.withColumn(blk, _block(order, block))
     summary = d.groupBy(*by, blk).agg(F.max(value).alias("_block_max"))
     before = Window.partitionBy(*by).orderBy(blk).rowsBetween(Window.unboundedPreceding, -1)
     summary = summary.select(*by, blk, F.max("_block_max").over(before).alias("_before_block"))
+    if dedupe:
+        d = d.repartition(*by, blk).dropDuplicates(by + [blk, order])
     inside = Window.partitionBy(*by, blk).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     return (d.join(summary, by + [blk], "left")
             .withColumn(out, F.greatest(F.col("_before_block"), F.max(value).over(inside)))

@@ -53,11 +53,11 @@ def with_event_time(df: DataFrame, mode: str, out: str = "event_time",
 
 
 def with_ascending_watermark(df: DataFrame, by: Sequence[str], order: str = "seq",
-                             event: str = "input_ts") -> DataFrame:
+                             event: str = "input_ts", dedupe: bool = False) -> DataFrame:
     """Per ``by`` series in ``order``: ``watermark`` = greatest event time so
     far minus 1 ms (never falls), ``previous_watermark`` = the value after the
     previous row, and ``behind`` = the row is at or behind that watermark."""
-    d = with_prior_max(df, by, order, event, "_prior_max")
+    d = with_prior_max(df, by, order, event, "_prior_max", dedupe=dedupe)
     prev = F.col("_prior_max") - 1
     return (d.withColumn("watermark", F.greatest(F.col("_prior_max"), F.col(event)) - 1)
              .withColumn("previous_watermark", prev)

@@ -100,7 +100,7 @@ def window_params(params: DataFrame) -> DataFrame:
 
 def _window_input(spark: SparkSession, folder: str, shuffle: bool) -> DataFrame:
     params = tb.run_params(spark, folder).where(F.col("shuffle") == F.lit(shuffle))
-    return tb.messages(spark, folder).join(window_params(params), "run_id")
+    return tb.raw_messages(spark, folder).join(window_params(params), "run_id")
 
 
 def keyed_window_records(msgs: DataFrame) -> DataFrame:
@@ -108,7 +108,8 @@ def keyed_window_records(msgs: DataFrame) -> DataFrame:
 
     A row is left out of windows that had already ended when it arrived (some
     earlier arrival of its run carried an event time at or past the window's
-    end) — the rows an ascending watermark drops.
+    end) — the rows an ascending watermark drops. Exact copies (same run and
+    ``seq``) count once.
     """
     if "_group_coeffs" not in msgs.columns:
         msgs = msgs.withColumn("_group_coeffs",
@@ -116,7 +117,7 @@ def keyed_window_records(msgs: DataFrame) -> DataFrame:
     d = msgs.withColumn("group_key", F.when(F.col("depth") <= 1, F.col("key"))
                         .otherwise(apply_coefficients(F.col("key"), F.col("_group_coeffs"),
                                                       F.col("key_space"))))
-    d = with_prior_max(d, ["run_id"], "seq", "input_ts", "_closed_before")
+    d = with_prior_max(d, ["run_id"], "seq", "input_ts", "_closed_before", dedupe=True)
     d = win.explode_windows(d, "input_ts", F.col("window_size_ms"), F.col("window_slide_ms"),
                             closed_before="_closed_before")
     return win.latest_per_window(d, ["run_id", "window_start", "group_key", "key_space"],
@@ -132,7 +133,7 @@ def global_window_job(spark: SparkSession, folder: str) -> DataFrame:
     """The window job in forward mode: latest record across all keys per run
     and sliding window; forward stages leave the key unchanged."""
     d = with_prior_max(_window_input(spark, folder, shuffle=False), ["run_id"], "seq",
-                       "input_ts", "_closed_before")
+                       "input_ts", "_closed_before", dedupe=True)
     d = win.explode_windows(d, "input_ts", F.col("window_size_ms"), F.col("window_slide_ms"),
                             closed_before="_closed_before")
     return win.latest_per_window(d, ["run_id", "window_start", "key_space"],
@@ -152,13 +153,14 @@ def latest_reduce_exact(spark: SparkSession, folder: str) -> DataFrame:
 
 def watermark_trace(spark: SparkSession, folder: str) -> DataFrame:
     """The ascending event-time watermark of every source lane after each record."""
-    d = win.with_ascending_watermark(tb.messages(spark, folder), ["run_id", "lane"])
+    d = win.with_ascending_watermark(tb.raw_messages(spark, folder), ["run_id", "lane"],
+                                     dedupe=True)
     return d.select("run_id", "seq", "lane", "input_ts", "watermark", "previous_watermark",
                     "behind")
 
 
 def late_row_records(msgs: DataFrame) -> DataFrame:
-    d = with_prior_max(msgs, ["run_id"], "seq", "input_ts", "_closed_before")
+    d = with_prior_max(msgs, ["run_id"], "seq", "input_ts", "_closed_before", dedupe=True)
     return win.explode_closed_windows(d, "input_ts", F.col("window_size_ms"),
                                       F.col("window_slide_ms"), "_closed_before")
 
@@ -167,7 +169,7 @@ def late_row_drops(spark: SparkSession, folder: str) -> DataFrame:
     """Every (record, window) pair lost because the window had closed before
     the record arrived."""
     params = tb.run_params(spark, folder).select("run_id", "window_size_ms", "window_slide_ms")
-    d = late_row_records(tb.messages(spark, folder).join(params, "run_id"))
+    d = late_row_records(tb.raw_messages(spark, folder).join(params, "run_id"))
     return d.select("run_id", "seq", "window_start", "input_ts", "data")
 
 

@@ -47,7 +47,14 @@ def spread(df: DataFrame) -> DataFrame:
 
 def messages(spark: SparkSession, folder: str) -> DataFrame:
     """Source replay of every run, one row per (run_id, seq)."""
-    return read_table(spark, folder, "messages").dropDuplicates(["run_id", "seq"])
+    return raw_messages(spark, folder).dropDuplicates(["run_id", "seq"])
+
+
+def raw_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Source replay as captured: rows equal in (run_id, seq) are exact copies.
+    Jobs that scan messages in arrival order remove the copies inside the
+    scan's own partitioning (see ``with_prior_max(dedupe=True)``)."""
+    return read_table(spark, folder, "messages")
 
 
 def offset_polls(spark: SparkSession, folder: str) -> DataFrame:
