@@ -162,3 +162,45 @@ def test_map_stream_state_matches_batch(spark):
     expected = {(r.key, r.n, r.v) for r in data.groupBy("key").agg(
         F.count(F.lit(1)).alias("n"), (F.sum("r") + 1).alias("v")).collect()}
     assert {(r.key, r.rows, r.state_version) for r in state.collect()} == expected
+
+
+def test_forward_stream_keeps_lanes_and_slots(spark):
+    from tidewatch.plans.pipelines import forward_map_records
+    work = tempfile.mkdtemp(prefix="tw-forward-")
+    params = _params(spark).where("run_id = 1").withColumn("operator", F.lit("map")) \
+        .withColumn("shuffle", F.lit(False))
+    log = spark.range(30).select(F.lit(1).cast("long").alias("run_id"), F.lit("load-in").alias("topic"),
+                                 (F.col("id") % 3).cast("int").alias("partition"),
+                                 (F.col("id") / 3).cast("long").alias("offset"), F.col("id").alias("data"))
+    log = log.withColumn("value", encode_input(F.lit(500) + F.col("data"), F.col("data"))).drop("data")
+    inbox = f"{work}/inbox"
+    _deliver(log, inbox, [(0, 4), (4, 100)], "offset")
+    for q in (map_job.start_record_query(folder_stream(spark, inbox, log.schema, 1), params, work,
+                                         forward=True),
+              map_job.start_state_query(folder_stream(spark, inbox, log.schema, 1), params, work,
+                                        forward=True)):
+        run_to_end(q)
+    got = map_job.read_output(spark, work).select(*map_job.MAP_COLUMNS)
+    records = log.select("run_id", "partition", "offset",
+                         (F.lit(500) + F.col("offset") * 3 + F.col("partition")).alias("input_ts"),
+                         (F.col("offset") * 3 + F.col("partition")).alias("data"))
+    expected = forward_map_records(records, params)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
+    slots = map_job.read_slots(spark, work)
+    assert slots.where("stage = 1").agg(F.sum("rows")).first()[0] == 30
+    assert slots.select("stage").distinct().count() == 2
+
+
+def test_global_window_stream_equals_batch(spark):
+    from tidewatch.plans.pipelines import global_window_records
+    work = tempfile.mkdtemp(prefix="tw-global-")
+    msgs = _messages(spark)
+    params = window_params(_params(spark).withColumn("shuffle", F.lit(False)))
+    inbox = f"{work}/inbox"
+    _deliver(msgs, inbox, [(0, 3), (3, 5), (5, 100)], "seq")
+    run_to_end(window_job.start_window_query(folder_stream(spark, inbox, msgs.schema, 1), params, work,
+                                             keyed=False))
+    window_job.flush(spark, work, keyed=False)
+    got = sorted(map(tuple, window_job.read_windows(spark, work, keyed=False).collect()))
+    expected = sorted(map(tuple, global_window_records(msgs.join(params, "run_id")).collect()))
+    assert got == expected

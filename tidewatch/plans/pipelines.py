@@ -74,16 +74,23 @@ def keyed_map_job(spark: SparkSession, folder: str) -> DataFrame:
                              _map_runs(spark, folder, shuffle=True))
 
 
-def forward_map_job(spark: SparkSession, folder: str) -> DataFrame:
-    """The forward-mode map job: records stay in their source lane (the input
-    partition) and keys are local to the lane, ``data mod N + N*lane``."""
-    params = _map_runs(spark, folder, shuffle=False).select("run_id", "keys_per_partition")
-    return (decoded_input_records(spark, folder).join(params, "run_id")
+def forward_map_records(records: DataFrame, params: DataFrame) -> DataFrame:
+    """Forward-mode map: the lane is the input partition, the key is local to
+    it (``data mod N + N*lane``) and forward stages never change it."""
+    p = params.select("run_id", "keys_per_partition")
+    return (records.join(p, "run_id")
             .withColumn("key", local_key(F.col("data"), F.col("partition"),
                                          F.col("keys_per_partition")))
             .select(*MAP_COLUMNS))
 
 
+def forward_map_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The forward-mode map job: records stay in their source lane (the input
+    partition) and keys are local to the lane, ``data mod N + N*lane``."""
+    return forward_map_records(decoded_input_records(spark, folder),
+                               _map_runs(spark, folder, shuffle=False))
+
+
 def exactly_once_records(spark: SparkSession, folder: str) -> DataFrame:
     """Records of the transactional map runs, as the keyed map computes them."""
     return keyed_map_records(decoded_input_records(spark, folder),
@@ -129,11 +136,11 @@ def keyed_window_job(spark: SparkSession, folder: str) -> DataFrame:
     return keyed_window_records(_window_input(spark, folder, shuffle=True))
 
 
-def global_window_job(spark: SparkSession, folder: str) -> DataFrame:
-    """The window job in forward mode: latest record across all keys per run
-    and sliding window; forward stages leave the key unchanged."""
-    d = with_prior_max(_window_input(spark, folder, shuffle=False), ["run_id"], "seq",
-                       "input_ts", "_closed_before", dedupe=True)
+def global_window_records(msgs: DataFrame) -> DataFrame:
+    """Latest record per run and sliding window across all keys (forward
+    mode: stages leave the key unchanged). Late rows and copies as in
+    :func:`keyed_window_records`."""
+    d = with_prior_max(msgs, ["run_id"], "seq", "input_ts", "_closed_before", dedupe=True)
     d = win.explode_windows(d, "input_ts", F.col("window_size_ms"), F.col("window_slide_ms"),
                             closed_before="_closed_before")
     return win.latest_per_window(d, ["run_id", "window_start", "key_space"],
@@ -141,6 +148,12 @@ def global_window_job(spark: SparkSession, folder: str) -> DataFrame:
         "run_id", "window_start", "input_ts", "data", "key", "n")
 
 
+def global_window_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The window job in forward mode: latest record across all keys per run
+    and sliding window; forward stages leave the key unchanged."""
+    return global_window_records(_window_input(spark, folder, shuffle=False))
+
+
 def latest_reduce_exact(spark: SparkSession, folder: str) -> DataFrame:
     """Per run and key, the survivor of the reduce folded over the whole run in
     arrival order, rekeyed exactly as often as the fold does."""

@@ -23,7 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tidewatch.functions.codec import decode_input_rows, encode_output
 from tidewatch.functions.hashing import DEFAULT_SEED, md5_fraction
 from tidewatch.functions.keys import rekey, rekey_times
-from tidewatch.plans.pipelines import MAP_COLUMNS, keyed_map_records
+from tidewatch.plans.pipelines import MAP_COLUMNS, forward_map_records, keyed_map_records
 from tidewatch.sinks import topics as sinks
 from tidewatch.streaming.runner import start_batches
 
@@ -34,12 +34,14 @@ def decoded(inputs: DataFrame) -> DataFrame:
 
 
 def _record_writer(params: DataFrame, out_path: str, quarantine_path: str,
-                   commits_path: str | None):
+                   commits_path: str | None, forward: bool = False):
+    records = forward_map_records if forward else keyed_map_records
+
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         good = (batch.where(F.col("rec.reason").isNull())
                 .select("run_id", "partition", "offset", "rec.input_ts", "rec.data"))
-        out = keyed_map_records(good, params).withColumn(
+        out = records(good, params).withColumn(
             "value", encode_output(F.col("input_ts"), F.col("data"), F.col("key")))
         bad = (batch.where(F.col("rec.reason").isNotNull())
                .select("run_id", "partition", "offset", F.col("rec.reason").alias("reason"),
@@ -54,13 +56,15 @@ def _record_writer(params: DataFrame, out_path: str, quarantine_path: str,
 
 
 def start_record_query(inputs: DataFrame, params: DataFrame, work: str,
-                       exactly_once: bool = True, available_now: bool = True) -> StreamingQuery:
+                       exactly_once: bool = True, available_now: bool = True,
+                       forward: bool = False) -> StreamingQuery:
     """Start the record query. ``params`` holds one row per run to process
     (see :func:`tidewatch.sources.tables.run_params`); other runs are skipped.
     Output goes to ``work/output`` (commit times to ``work/commits``) and
-    malformed values to ``work/quarantine``."""
+    malformed values to ``work/quarantine``. ``forward`` keeps records in their
+    lane with lane-local keys instead of rekeying them."""
     writer = _record_writer(params, f"{work}/output", f"{work}/quarantine",
-                            f"{work}/commits" if exactly_once else None)
+                            f"{work}/commits" if exactly_once else None, forward)
     return start_batches(decoded(inputs), writer, f"{work}/checkpoints/records",
                          available_now=available_now)
 
@@ -79,12 +83,29 @@ def stage_state_updates(inputs: DataFrame, params: DataFrame,
         F.count(F.lit(1)).alias("rows"), F.sum(refresh.cast("long")).alias("refreshes"))
 
 
+def stage_slot_updates(inputs: DataFrame, params: DataFrame,
+                       seed: int = DEFAULT_SEED) -> DataFrame:
+    """Forward mode: every stage's slot state per (run, stage, lane, slot),
+    where a record touches slot ``key mod N`` of its lane."""
+    p = params.select("run_id", "depth", "keys_per_partition", "access_state")
+    good = (decoded(inputs).where(F.col("rec.reason").isNull())
+            .select("run_id", F.col("partition").alias("lane"), "rec.data").join(p, "run_id"))
+    staged = good.select("run_id", "lane", "data", "access_state",
+                         F.pmod(F.col("data"), F.col("keys_per_partition")).alias("slot"),
+                         F.explode(F.sequence(F.lit(1), F.col("depth"))).alias("stage"))
+    refresh = md5_fraction(F.lit(seed), F.col("stage"), F.col("data")) < F.col("access_state")
+    return staged.groupBy("run_id", "stage", "lane", "slot").agg(
+        F.count(F.lit(1)).alias("rows"), F.sum(refresh.cast("long")).alias("refreshes"))
+
+
 def start_state_query(inputs: DataFrame, params: DataFrame, work: str,
-                      available_now: bool = True) -> StreamingQuery:
-    """Start the state query; each batch's updated keys go to ``work/state``."""
+                      available_now: bool = True, forward: bool = False) -> StreamingQuery:
+    """Start the state query; each batch's updated keys (or slots, in forward
+    mode) go to ``work/state``."""
     def write(batch: DataFrame, batch_id: int) -> None:
         sinks.write_batch(batch, f"{work}/state", batch_id)
-    return start_batches(stage_state_updates(inputs, params), write,
+    updates = stage_slot_updates(inputs, params) if forward else stage_state_updates(inputs, params)
+    return start_batches(updates, write,
                          f"{work}/checkpoints/state", output_mode="update",
                          available_now=available_now)
 
@@ -108,6 +129,15 @@ def read_state(spark: SparkSession, work: str, params: DataFrame) -> DataFrame:
         F.col("s.rows").alias("rows"), (F.col("s.refreshes") + 1).alias("state_version")))
 
 
+def read_slots(spark: SparkSession, work: str) -> DataFrame:
+    """Forward mode: the latest state of every (run, stage, lane, slot)."""
+    updates = spark.read.parquet(f"{work}/state")
+    latest = updates.groupBy("run_id", "stage", "lane", "slot").agg(
+        F.max_by(F.struct("rows", "refreshes"), "batch_id").alias("s"))
+    return latest.select("run_id", "stage", "lane", "slot", F.col("s.rows").alias("rows"),
+                         (F.col("s.refreshes") + 1).alias("state_version"))
+
+
 def output_records(out: DataFrame) -> DataFrame:
     """One row per input record from a sink read-back, copies removed."""
     return out.select(*MAP_COLUMNS).dropDuplicates(["run_id", "partition", "offset"])
