@@ -31,8 +31,14 @@ def partition_rates(polls: DataFrame) -> DataFrame:
 
 def throughput_table(rates: DataFrame, width: int = TABLE_PARTITIONS) -> DataFrame:
     """Per run, topic and poll time: the untruncated total, the truncated
-    total and each partition's truncated rate."""
-    aggs = [F.sum("rate").alias("total_raw")]
+    total and each partition's truncated rate.
+
+    The total adds the partition rates in partition order, as the throughput
+    tool does, so its truncation never depends on how Spark combined partial
+    sums (a poll holds at most one rate per partition of the topic).
+    """
+    ordered = F.array_sort(F.collect_list(F.struct("partition", "rate")))
+    aggs = [F.aggregate(ordered, F.lit(0.0), lambda acc, x: acc + x["rate"]).alias("total_raw")]
     aggs += [F.max(F.when(F.col("partition") == q, F.col("rate").cast("long"))).alias(f"rate_{q}")
              for q in range(width)]
     agg = rates.groupBy("run_id", "topic", "ts").agg(*aggs)

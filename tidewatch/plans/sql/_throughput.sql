@@ -1,4 +1,5 @@
-SELECT run_id, topic, ts, trunc(sum(rate))::BIGINT AS total, sum(rate) AS total_raw,
+SELECT run_id, topic, ts, trunc(list_sum(list(rate ORDER BY "partition")))::BIGINT AS total,
+       list_sum(list(rate ORDER BY "partition")) AS total_raw,
        trunc(max(rate) FILTER (WHERE "partition" = 0))::BIGINT AS rate_0,
        trunc(max(rate) FILTER (WHERE "partition" = 1))::BIGINT AS rate_1,
        trunc(max(rate) FILTER (WHERE "partition" = 2))::BIGINT AS rate_2,
