@@ -116,18 +116,18 @@ def recovery_time(totals: DataFrame, kills: DataFrame, baseline_ms: int = 10_000
     result is 0 when throughput never dips and null when it never recovers
     within the horizon (or no baseline exists).
     """
-    t = totals.join(kills, "run_id")
-    base = t.groupBy("run_id", "kill_ts").agg(F.avg(F.when(
-        (F.col("ts") >= F.col("kill_ts") - baseline_ms) & (F.col("ts") < F.col("kill_ts")),
-        F.col("total_raw"))).alias("baseline_rate"))
-    base = kills.join(base.drop("kill_ts"), "run_id", "left")
+    # one run's polls span its duration only, so a per-run window is small
+    w = Window.partitionBy("run_id")
+    in_base = (F.col("ts") >= F.col("kill_ts") - baseline_ms) & (F.col("ts") < F.col("kill_ts"))
     horizon = (F.col("ts") > F.col("kill_ts")) & (F.col("ts") <= F.col("kill_ts") + horizon_ms)
     thr = F.col("baseline_rate") * F.lit(fraction)
-    h = (t.drop("kill_ts").join(base, "run_id").where(horizon))
-    dip = h.groupBy("run_id").agg(F.min(F.when(F.col("total_raw") < thr, F.col("ts"))).alias("_dip"))
-    rec = (h.join(dip, "run_id").where(F.col("ts") > F.col("_dip")).where(F.col("total_raw") >= thr)
-           .groupBy("run_id").agg(F.min("ts").alias("_rec")))
-    out = base.join(dip, "run_id", "left").join(rec, "run_id", "left")
+    t = (totals.join(kills, "run_id")
+         .withColumn("baseline_rate", F.avg(F.when(in_base, F.col("total_raw"))).over(w))
+         .withColumn("_dip", F.min(F.when(horizon & (F.col("total_raw") < thr), F.col("ts"))).over(w)))
+    rec = F.when(horizon & (F.col("ts") > F.col("_dip")) & (F.col("total_raw") >= thr), F.col("ts"))
+    per_run = t.groupBy("run_id").agg(F.first("baseline_rate").alias("baseline_rate"),
+                                      F.first("_dip").alias("_dip"), F.min(rec).alias("_rec"))
+    out = kills.join(per_run, "run_id", "left")
     recovery = (F.when(F.col("baseline_rate").isNull(), F.lit(None))
                 .when(F.col("_dip").isNull(), F.lit(0))
                 .otherwise(F.col("_rec") - F.col("kill_ts")))
