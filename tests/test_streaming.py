@@ -24,7 +24,7 @@ def _params(spark, depth=2):
 
 
 def _messages(spark):
-    # two runs with out-of-order, late and exactly repeated records
+    # made up for the test: two runs with out-of-order, late and exactly repeated records
     times = {1: [100, 2500, 2600, 200, 2100, 2550, 9000, 8000, 9100],
              2: [10, 20, 5, 1500, 1400, 990, 3000]}
     rows = []

@@ -118,7 +118,7 @@ def failed_tasks(lines: DataFrame) -> DataFrame:
 
 
 def job_health(polls: DataFrame, polls_checked: int = 10) -> DataFrame:
-    """Judge each run from its first ``polls_checked`` state polls after the kill."""
+    """A verdict per run from its first ``polls_checked`` state polls after the kill."""
     d = (polls.where(F.col("seq").between(1, polls_checked))
          .withColumn("state", job_state(F.col("body"))))
     bad = ~F.coalesce(F.col("state") == "RUNNING", F.lit(False))

@@ -16,7 +16,7 @@ _MODULES = (pipelines, latency, throughput, telemetry, runs, streams, auctions)
 PLAN_NAMES = (
     "keyed_map_job", "forward_map_job", "keyed_window_job", "global_window_job",
     "latest_reduce_exact", "watermark_trace", "late_row_drops", "key_state_summary",
-    "replay_stable_columns", "key_skew_report", "malformed_input_report",
+    "replay_stable_columns", "key_skew_report", "malformed_input_report", "slot_state_summary",
     "append_latency_job", "visible_latency_job", "sampled_latency_table", "stride_latency_table",
     "steady_state_latency", "latency_summary", "approx_latency_percentiles",
     "approx_delivered_ids", "latency_around_kill", "batch_commit_delay", "output_reordering",

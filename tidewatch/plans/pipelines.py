@@ -231,3 +231,17 @@ def key_skew_report(spark: SparkSession, folder: str) -> DataFrame:
         "run_id", "rows", "distinct_keys", (-F.col("_hot.neg_key")).alias("hot_key"),
         F.col("_hot.cnt").alias("hot_rows"), (F.col("_hot.cnt") / F.col("rows")).alias("hot_share"),
         "max_lane_rows", "min_lane_rows")
+
+
+def slot_state_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Forward-mode state after a whole run of the first stateful stage: per
+    run, lane and slot (``key mod N``), the rows that touched the slot and its
+    state version (every slot starts filled at version 1)."""
+    params = tb.run_params(spark, folder).where(~F.col("shuffle")).select(
+        "run_id", "access_state", "keys_per_partition", "state_size_bytes")
+    d = tb.messages(spark, folder).join(params, "run_id")
+    summary = st.slot_state_summary(d)
+    return (summary.join(params, "run_id")
+            .select("run_id", "lane", "slot", "rows", "state_version",
+                    st.state_bytes(F.col("state_size_bytes"),
+                                   F.col("keys_per_partition")).alias("state_bytes")))
