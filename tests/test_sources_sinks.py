@@ -23,3 +23,19 @@ def test_write_load_counts_and_decodes(spark):
 
 def test_discard_sink_counts(spark):
     assert discard_sink(spark.range(1234)) == 1234
+
+
+def test_report_writers_partition_by_run(spark, data_root):
+    import tempfile
+    from tidewatch.plans.latency import write_latency_table
+    from tidewatch.plans.throughput import throughput_job, write_throughput_tables
+    folder = f"{data_root}/odd"
+    out = tempfile.mkdtemp(prefix="tw-reports-")
+    write_latency_table(spark, folder, f"{out}/latency", f"{out}/quarantine")
+    write_throughput_tables(spark, folder, f"{out}/throughput")
+    lat = spark.read.parquet(f"{out}/latency")
+    bad = spark.read.parquet(f"{out}/quarantine")
+    total = spark.read.parquet(f"{folder}/output_log.parquet").count()
+    assert lat.count() + bad.count() == total and bad.count() > 0
+    assert spark.read.parquet(f"{out}/throughput").count() == throughput_job(spark, folder).count()
+    assert any(p.startswith("run_id=") for p in __import__("os").listdir(f"{out}/throughput"))

@@ -199,3 +199,27 @@ def test_active_outputs(spark):
     rows = [(1, "h", i + 1, i, c) for i, c in enumerate([0, 5, 5, 9])]
     df = spark.createDataFrame(rows, "run_id long, host string, seq int, ts long, out_lines long")
     assert tm.active_outputs(df).first().first_seq == 4
+
+
+def test_strict_decode_fails_on_malformed(spark):
+    from pyspark.errors import PySparkException
+    from py4j.protocol import Py4JJavaError
+    from tidewatch.functions.codec import decode_input_rows, strict_records
+    good = spark.createDataFrame([(b"1 2",)], "value binary")
+    assert strict_records(decode_input_rows(good)).count() == 1
+    bad = spark.createDataFrame([(b"1 2",), (b"oops",)], "value binary")
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        strict_records(decode_input_rows(bad)).collect()
+
+
+def test_pipeline_dispatch(spark, data_root):
+    from tidewatch.operators.pipeline import pipeline
+    from tidewatch.plans import pipelines as pl
+    from tidewatch.sources import tables as tb
+    folder = f"{data_root}/sf0.001"
+    params = tb.run_params(spark, folder)
+    recs = pl.decoded_input_records(spark, folder)
+    got = pipeline(recs, params.where("operator = 'map'"), "map", shuffle=True)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, pl.keyed_map_job(spark, folder).collect()))
+    with pytest.raises(ValueError):
+        pipeline(recs, params, "reduce", shuffle=True)

@@ -3,7 +3,8 @@
     python -m tidewatch list
     python -m tidewatch run NAME TABLE_FOLDER [OUTPUT_FOLDER]
 
-Without an output folder the result is shown; with one it is written as Parquet.
+Without an output folder the result is shown; with one it is written as Parquet,
+partitioned by run when the result has a ``run_id`` column.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ import sys
 
 from tidewatch.plans.catalog import PLAN_NAMES, plan
 from tidewatch.session import build_session
+from tidewatch.sinks.tables import write_report
 
 
 def main(argv: list[str]) -> int:
@@ -28,7 +30,7 @@ def main(argv: list[str]) -> int:
     spark = build_session(app=f"tidewatch-{name}")
     df = plan(name)(spark, folder)
     if len(argv) > 3:
-        df.write.mode("errorifexists").parquet(argv[3])
+        write_report(df, argv[3])
     else:
         df.show(50, truncate=False)
     return 0

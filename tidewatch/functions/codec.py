@@ -76,6 +76,15 @@ def decode_input_rows(df: DataFrame, value: str = "value", out: str = "rec") ->
     return d.withColumn(out, decode_tokens(F.col(value), F.col("_tokens"))).drop("_tokens")
 
 
+def strict_records(decoded: DataFrame, rec: str = "rec") -> DataFrame:
+    """Fail the job on the first malformed value (the job's default), instead
+    of setting malformed values aside."""
+    reason = F.col(f"{rec}.reason")
+    check = F.when(reason.isNotNull(),
+                   F.raise_error(F.concat(F.lit("malformed input value: "), reason))).otherwise(True)
+    return decoded.where(check)
+
+
 def output_json(value: Column) -> Column:
     """The output-topic value parsed as JSON (null when it is not an object)."""
     return F.from_json(value.cast("string"), OUTPUT_JSON_SCHEMA)

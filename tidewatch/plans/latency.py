@@ -30,6 +30,14 @@ def append_latency_job(spark: SparkSession, folder: str) -> DataFrame:
     return lt.append_latency(parsed_output(spark, folder))
 
 
+def write_latency_table(spark: SparkSession, folder: str, out: str, quarantine: str) -> None:
+    """Write the latency table and set unparseable output values aside."""
+    from tidewatch.sinks.tables import write_report
+    parsed, bad = lt.split_output(_output_log(spark, folder))
+    write_report(lt.append_latency(parsed), out)
+    write_report(bad.withColumn("value_text", F.col("value").cast("string")).drop("value"), quarantine)
+
+
 def visible_latency_job(spark: SparkSession, folder: str) -> DataFrame:
     """Latency until a committed transactional record becomes visible."""
     commits = tb.read_table(spark, folder, "batch_commits")

@@ -47,6 +47,12 @@ def malformed_input_report(spark: SparkSession, folder: str) -> DataFrame:
                     F.col("value").cast("string").alias("value_text")))
 
 
+def write_malformed_quarantine(spark: SparkSession, folder: str, out: str) -> None:
+    """Write the malformed input records to a quarantine table."""
+    from tidewatch.sinks.tables import write_report
+    write_report(malformed_input_report(spark, folder), out)
+
+
 def _map_runs(spark: SparkSession, folder: str, shuffle: bool,
               transactional: bool | None = None) -> DataFrame:
     p = tb.run_params(spark, folder).where((F.col("operator") == "map")

@@ -26,6 +26,12 @@ def throughput_job(spark: SparkSession, folder: str) -> DataFrame:
     return tp.throughput_table(rates).select(*THROUGHPUT_COLUMNS)
 
 
+def write_throughput_tables(spark: SparkSession, folder: str, out: str) -> None:
+    """Write the throughput table, one folder per run."""
+    from tidewatch.sinks.tables import write_report
+    write_report(throughput_job(spark, folder), out)
+
+
 def mean_active_throughput(spark: SparkSession, folder: str) -> DataFrame:
     """Truncated mean of the strictly positive total rates per run and topic."""
     series = tb.offset_polls(spark, folder).select("run_id", "topic").distinct()
