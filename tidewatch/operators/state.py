@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewatch.functions.hashing import DEFAULT_SEED, md5_fraction
-from tidewatch.operators.scan import with_running_sum
+from tidewatch.operators.scan import DEFAULT_BLOCK, with_running_sum
 
 
 def refreshes(data: Column, refresh_prob: Column, seed: int = DEFAULT_SEED,
@@ -39,11 +39,14 @@ def route(df: DataFrame, shuffle: bool, partitions: int, key: str = "key") -> Da
 
 def keyed_state_map(df: DataFrame, by: Sequence[str] = ("run_id", "key"), order: str = "seq",
                     refresh_prob: str = "access_state", seed: int = DEFAULT_SEED,
-                    stage: int = 1) -> DataFrame:
-    """Per row, the key's ``state_version`` after the row is handled."""
+                    stage: int = 1, block: int = DEFAULT_BLOCK) -> DataFrame:
+    """Per row, the key's ``state_version`` after the row is handled.
+
+    A hot key's rows are scanned in blocks of ``block`` arrivals, so one key
+    holding a large share of a run never lands in a single task."""
     d = df.withColumn("_refresh", refreshes(F.col("data"), F.col(refresh_prob), seed, stage)
                       .cast("long"))
-    return (with_running_sum(d, by, order, "_refresh", "_refreshed")
+    return (with_running_sum(d, by, order, "_refresh", "_refreshed", block=block)
             .withColumn("state_version", F.col("_refreshed") + 1)
             .drop("_refresh", "_refreshed"))
 
