@@ -204,3 +204,22 @@ def test_global_window_stream_equals_batch(spark):
     got = sorted(map(tuple, window_job.read_windows(spark, work, keyed=False).collect()))
     expected = sorted(map(tuple, global_window_records(msgs.join(params, "run_id")).collect()))
     assert got == expected
+
+
+def test_bounded_committed_reader_and_ticks(spark):
+    work = tempfile.mkdtemp(prefix="tw-bounded-")
+    topic = _output_topic(spark).withColumn("batch_id", F.when(F.col("offset") < 2, F.col("offset")))
+    commits = spark.createDataFrame([(1, 0, 1500), (1, 0, 1500), (2, 0, 6000)],
+                                    "run_id long, batch_id long, commit_ts long")
+    topic.coalesce(1).write.parquet(f"{work}/topic")
+    commits.coalesce(1).write.parquet(f"{work}/commits")
+    q = topic_jobs.start_committed_reader(folder_stream(spark, f"{work}/topic", topic.schema),
+                                          folder_stream(spark, f"{work}/commits", commits.schema), work,
+                                          max_commit_delay_ms=60_000)
+    run_to_end(q)
+    got = sorted((r.run_id, r.partition, r.offset, r.commit_ts) for r in spark.read.parquet(f"{work}/rows").collect())
+    assert got == [(1, 0, 0, 1500), (1, 1, 0, 1500), (2, 0, 0, 6000)]
+    run_to_end(topic_jobs.start_latency_ticks(folder_stream(spark, f"{work}/topic", topic.schema), work,
+                                              late_delay="1 hour"))
+    ticks = {(r.run_id, r.tick_start): r.rows for r in topic_jobs.read_latency_ticks(spark, work).collect()}
+    assert ticks == {(1, 1000): 3, (1, 2000): 2, (2, 5000): 1}

@@ -104,15 +104,33 @@ def read_dedup(spark: SparkSession, work: str) -> DataFrame:
 
 
 def start_committed_reader(topic: DataFrame, commits: DataFrame, work: str,
-                           available_now: bool = True) -> StreamingQuery:
+                           available_now: bool = True,
+                           max_commit_delay_ms: int | None = None) -> StreamingQuery:
     """Stream committed rows of a transactional topic to ``work/rows``.
 
     Rows without a batch id are ignored; a repeated commit record is dropped
     by streaming deduplication so it emits nothing more. The Parquet file
     sink with its own commit log writes each row once across restarts.
+
+    Without ``max_commit_delay_ms`` the join keeps every row in state (exact
+    for any replay). With it, both sides carry event-time watermarks and a
+    row only waits that long for its commit, so Spark evicts join state and
+    a long-running reader keeps bounded state.
     """
-    c = commits.dropDuplicates(["run_id", "batch_id"]).select("run_id", "batch_id", "commit_ts")
-    rows = topic.where(F.col("batch_id").isNotNull()).join(c, ["run_id", "batch_id"])
+    rows = topic.where(F.col("batch_id").isNotNull())
+    c = commits.select("run_id", "batch_id", "commit_ts")
+    if max_commit_delay_ms:
+        delay = f"{int(max_commit_delay_ms)} milliseconds"
+        rows = rows.withWatermark("timestamp", delay)
+        c = (c.withColumn("commit_time", F.timestamp_millis(F.col("commit_ts")))
+             .withWatermark("commit_time", delay)
+             .dropDuplicatesWithinWatermark(["run_id", "batch_id"]))
+        cond = ((rows["run_id"] == c["run_id"]) & (rows["batch_id"] == c["batch_id"])
+                & (c["commit_time"] >= rows["timestamp"] - F.expr(f"INTERVAL {delay}"))
+                & (c["commit_time"] <= rows["timestamp"] + F.expr(f"INTERVAL {delay}")))
+        rows = rows.join(c, cond).select(rows["*"], c["commit_ts"])
+    else:
+        rows = rows.join(c.dropDuplicates(["run_id", "batch_id"]), ["run_id", "batch_id"])
     out = rows.select("run_id", "partition", "offset", "batch_id", "commit_ts",
                       F.col("value").cast("string").alias("value_text"))
     w = (out.writeStream.format("parquet").option("path", f"{work}/rows")
@@ -122,11 +140,21 @@ def start_committed_reader(topic: DataFrame, commits: DataFrame, work: str,
 
 
 def start_latency_ticks(topic: DataFrame, work: str, tick_ms: int = 1000,
-                        available_now: bool = True) -> StreamingQuery:
-    """Start the per-tick latency aggregation; every update goes to ``work/ticks``."""
+                        available_now: bool = True, late_delay: str | None = None) -> StreamingQuery:
+    """Start the per-tick latency aggregation; every update goes to ``work/ticks``.
+
+    By default every late row still counts (tick state is kept). With
+    ``late_delay`` (e.g. ``"10 minutes"``) ticks older than the event-time
+    watermark are finalised and evicted, bounding the state of a
+    long-running query; rows later than that are dropped.
+    """
     lat = lt.append_latency(lt.parsed_output(topic))
+    if late_delay:
+        lat = lat.withColumn("_tick_time", F.timestamp_millis(align_down(F.col("output_ts"), tick_ms))) \
+            .withWatermark("_tick_time", late_delay)
+    keys = ["run_id", "tick_start"] + (["_tick_time"] if late_delay else [])
     agg = (lat.withColumn("tick_start", align_down(F.col("output_ts"), tick_ms))
-           .groupBy("run_id", "tick_start")
+           .groupBy(*keys)
            .agg(F.count(F.lit(1)).alias("rows"), F.sum("latency").alias("latency_sum"),
                 F.max("latency").alias("max_latency")))
 
