@@ -39,3 +39,21 @@ def test_report_writers_partition_by_run(spark, data_root):
     assert lat.count() + bad.count() == total and bad.count() > 0
     assert spark.read.parquet(f"{out}/throughput").count() == throughput_job(spark, folder).count()
     assert any(p.startswith("run_id=") for p in __import__("os").listdir(f"{out}/throughput"))
+
+
+def test_topic_source_and_sink_round_trip(spark, data_root):
+    import tempfile
+    from tidewatch.sinks.topics import read_committed, start_topic_sink
+    from tidewatch.sources.topics import topic_source
+    from tidewatch.streaming.runner import run_to_end
+    work = tempfile.mkdtemp(prefix="tw-topic-")
+    log = spark.read.parquet(f"{data_root}/sf0.001/input_log.parquet")
+    log.repartition(3).write.parquet(f"{work}/in")
+    batch = topic_source(spark, f"{work}/in")
+    assert batch.count() == log.count()
+    stream = topic_source(spark, f"{work}/in", streaming=True, max_per_trigger=1)
+    run_to_end(start_topic_sink(stream.select("run_id", "partition", "offset", "value"), f"{work}/out",
+                                f"{work}/ckpt", exactly_once=True))
+    out = read_committed(spark, f"{work}/out", f"{work}/out/_commits")
+    assert out.count() == log.count()
+    assert out.select("batch_id").distinct().count() >= 2

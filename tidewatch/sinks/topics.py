@@ -81,3 +81,24 @@ def discard_sink(df: DataFrame) -> int:
     obs = Observation("discarded")
     df.observe(obs, F.count(F.lit(1)).alias("rows")).write.format("noop").mode("overwrite").save()
     return int(obs.get["rows"])
+
+
+def start_topic_sink(df: DataFrame, location: str, checkpoint: str, fmt: str = "parquet",
+                     topic: str | None = None, exactly_once: bool = False,
+                     available_now: bool = True):
+    """Write a stream of topic rows (``value`` plus key/partition columns).
+
+    ``fmt="kafka"`` produces to ``topic`` at ``location`` (bootstrap servers;
+    at-least-once). Otherwise rows go to files under ``location`` through
+    :func:`at_least_once_sink`, or :func:`exactly_once_sink` with commit
+    records in ``location/_commits`` when ``exactly_once``.
+    """
+    if fmt == "kafka":
+        w = (df.writeStream.format("kafka").option("kafka.bootstrap.servers", location)
+             .option("topic", topic).option("checkpointLocation", checkpoint))
+    else:
+        writer = (exactly_once_sink(location, f"{location}/_commits") if exactly_once
+                  else at_least_once_sink(location))
+        w = df.writeStream.foreachBatch(writer).option("checkpointLocation", checkpoint)
+    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 second")
+    return w.start()

@@ -43,3 +43,27 @@ def kafka_topic_stream(spark: SparkSession, bootstrap_servers: str, topic: str,
     if max_offsets_per_trigger:
         reader = reader.option("maxOffsetsPerTrigger", max_offsets_per_trigger)
     return reader.load()
+
+
+def topic_source(spark: SparkSession, location: str, topic: str | None = None,
+                 fmt: str = "parquet", streaming: bool = False, schema=None,
+                 max_per_trigger: int | None = None) -> DataFrame:
+    """Read a topic from its earliest offset, as a table or a stream.
+
+    ``fmt="kafka"``: ``location`` is the bootstrap servers and ``topic`` the
+    topic. Otherwise ``location`` is a folder of captured topic files with the
+    same columns; a stream replays them file by file (``schema`` required).
+    """
+    if fmt == "kafka":
+        if streaming:
+            return kafka_topic_stream(spark, location, topic, max_per_trigger)
+        return (spark.read.format("kafka").option("kafka.bootstrap.servers", location)
+                .option("subscribe", topic).option("startingOffsets", "earliest").load())
+    if streaming:
+        if schema is None:
+            schema = spark.read.format(fmt).load(location).schema
+        reader = spark.readStream.format(fmt).schema(schema)
+        if max_per_trigger:
+            reader = reader.option("maxFilesPerTrigger", max_per_trigger)
+        return reader.load(location)
+    return spark.read.format(fmt).load(location)
