@@ -223,3 +223,17 @@ def test_bounded_committed_reader_and_ticks(spark):
                                               late_delay="1 hour"))
     ticks = {(r.run_id, r.tick_start): r.rows for r in topic_jobs.read_latency_ticks(spark, work).collect()}
     assert ticks == {(1, 1000): 3, (1, 2000): 2, (2, 5000): 1}
+
+
+def test_state_store_can_be_inspected(spark):
+    work = tempfile.mkdtemp(prefix="tw-store-")
+    params = _params(spark).where("run_id = 1").withColumn("operator", F.lit("map"))
+    log = spark.range(20).select(F.lit(1).cast("long").alias("run_id"), F.lit("load-in").alias("topic"),
+                                 (F.col("id") % 2).cast("int").alias("partition"),
+                                 (F.col("id") / 2).cast("long").alias("offset"),
+                                 encode_input(F.lit(7) + F.col("id"), F.col("id")).alias("value"))
+    _deliver(log, f"{work}/inbox", [(0, 5), (5, 100)], "offset")
+    run_to_end(map_job.start_state_query(folder_stream(spark, f"{work}/inbox", log.schema, 1), params, work))
+    store = map_job.read_state_store(spark, work)
+    assert {"run_id", "stage", "key1"} <= set(store.columns)
+    assert store.where("stage = 1").count() == map_job.read_state(spark, work, params).where("stage = 1").count()

@@ -147,3 +147,10 @@ def raw_duplicates(out: DataFrame) -> DataFrame:
     """Input records the raw sink wrote more than once."""
     return sinks.sink_duplicates(out, ["run_id", "partition", "offset"])
 
+
+
+def read_state_store(spark: SparkSession, work: str) -> DataFrame:
+    """The state query's keyed state as Spark's state store holds it in the
+    checkpoint (latest committed batch): one row per (run, stage, key)."""
+    raw = spark.read.format("statestore").load(f"{work}/checkpoints/state")
+    return raw.select(F.col("key.*"), F.col("value.*"))

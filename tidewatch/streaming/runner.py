@@ -15,11 +15,17 @@ def run_to_end(query: StreamingQuery) -> StreamingQuery:
 
 
 def start_batches(df: DataFrame, writer, checkpoint: str, name: str | None = None,
-                  output_mode: str = "append", available_now: bool = True) -> StreamingQuery:
-    """Start ``df`` with a ``foreachBatch`` writer and a checkpoint."""
+                  output_mode: str = "append", available_now: bool = True,
+                  interval: str = "1 second") -> StreamingQuery:
+    """Start ``df`` with a ``foreachBatch`` writer and a checkpoint.
+
+    ``available_now`` processes what is available and stops (a bounded
+    replay); otherwise a micro-batch starts every ``interval``. Either way a
+    restart with the same checkpoint resumes from the saved offsets and state.
+    """
     w = (df.writeStream.foreachBatch(writer).outputMode(output_mode)
          .option("checkpointLocation", checkpoint))
     if name:
         w = w.queryName(name)
-    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 second")
+    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=interval)
     return w.start()
