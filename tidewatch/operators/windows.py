@@ -103,15 +103,16 @@ def explode_closed_windows(df: DataFrame, ts: str, size, slide, closed_before: s
               .withColumn(out, F.col("_k") * _col(slide)).drop("_k"))
 
 
-def latest_record(by: Sequence[str] | None = None) -> list[Column]:
+def latest_record() -> list[Column]:
     """Aggregates of the window reduce: ``n`` and the survivor struct."""
     return [F.count(F.lit(1)).alias("n"),
             F.max(F.struct("input_ts", "seq", "data", "key")).alias("_survivor")]
 
 
-def latest_per_window(df: DataFrame, by: Sequence[str], key_space, group_key: str | None) -> DataFrame:
-    """Reduce rows already exploded to windows: per ``by`` group, the latest
-    record with ``n`` rows; the survivor is rekeyed once when ``n > 1``.
+def latest_per_window(df: DataFrame, by: Sequence[str], group_key: str | None) -> DataFrame:
+    """Reduce rows already exploded to windows: per ``by`` group (which must
+    include ``key_space``), the latest record with ``n`` rows; the survivor is
+    rekeyed once when ``n > 1``.
 
     ``group_key`` names the grouping key whose value seeds the output key
     (keyed windows); when None the survivor's own ``key`` is used (global

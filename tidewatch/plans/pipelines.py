@@ -134,7 +134,7 @@ def keyed_window_records(msgs: DataFrame) -> DataFrame:
     d = win.explode_windows(d, "input_ts", F.col("window_size_ms"), F.col("window_slide_ms"),
                             closed_before="_closed_before")
     return win.latest_per_window(d, ["run_id", "window_start", "group_key", "key_space"],
-                                 F.col("key_space"), "group_key").select(*WINDOW_COLUMNS)
+                                 "group_key").select(*WINDOW_COLUMNS)
 
 
 def keyed_window_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -149,8 +149,7 @@ def global_window_records(msgs: DataFrame) -> DataFrame:
     d = with_prior_max(msgs, ["run_id"], "seq", "input_ts", "_closed_before", dedupe=True)
     d = win.explode_windows(d, "input_ts", F.col("window_size_ms"), F.col("window_slide_ms"),
                             closed_before="_closed_before")
-    return win.latest_per_window(d, ["run_id", "window_start", "key_space"],
-                                 F.col("key_space"), None).select(
+    return win.latest_per_window(d, ["run_id", "window_start", "key_space"], None).select(
         "run_id", "window_start", "input_ts", "data", "key", "n")
 
 
