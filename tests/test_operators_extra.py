@@ -57,3 +57,11 @@ def test_late_row_metrics(spark):
     assert [(r.seq, r.window_start) for r in drops.collect()] == [(2, 0)]
     m = late_row_metrics(drops).first()
     assert (m.dropped_pairs, m.dropped_rows) == (1, 1)
+
+
+def test_late_row_observation(spark, data_root):
+    from pyspark.sql import Observation
+    from tidewatch.plans.pipelines import late_row_drops
+    obs = Observation("late")
+    rows = late_row_drops(spark, f"{data_root}/odd", obs).count()
+    assert obs.get["dropped_pairs"] == rows

@@ -10,7 +10,7 @@ threshold and falls back to a shuffle join beyond it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tidewatch.functions.codec import decode_input_rows, floor_div
@@ -183,12 +183,22 @@ def late_row_records(msgs: DataFrame) -> DataFrame:
                                       F.col("window_slide_ms"), "_closed_before")
 
 
-def late_row_drops(spark: SparkSession, folder: str) -> DataFrame:
+#: Metrics observed on :func:`late_row_drops` results (filled once the result is computed).
+LATE_ROW_OBSERVATION = "late_row_drops"
+
+
+def late_row_drops(spark: SparkSession, folder: str,
+                   observation: Observation | None = None) -> DataFrame:
     """Every (record, window) pair lost because the window had closed before
-    the record arrived."""
+    the record arrived. The number of dropped pairs and records is observed
+    as a metric while the result is computed (pass an ``Observation`` to read
+    it); :func:`late_row_metrics` gives the same per run."""
     params = tb.run_params(spark, folder).select("run_id", "window_size_ms", "window_slide_ms")
     d = late_row_records(tb.raw_messages(spark, folder).join(params, "run_id"))
-    return d.select("run_id", "seq", "window_start", "input_ts", "data")
+    out = d.select("run_id", "seq", "window_start", "input_ts", "data")
+    return out.observe(observation or Observation(LATE_ROW_OBSERVATION),
+                       F.count(F.lit(1)).alias("dropped_pairs"),
+                       F.max("window_start").alias("latest_dropped_window"))
 
 
 def late_row_metrics(drops: DataFrame) -> DataFrame:
