@@ -237,3 +237,21 @@ def test_state_store_can_be_inspected(spark):
     store = map_job.read_state_store(spark, work)
     assert {"run_id", "stage", "key1"} <= set(store.columns)
     assert store.where("stage = 1").count() == map_job.read_state(spark, work, params).where("stage = 1").count()
+
+
+def test_hot_items_stream_matches_batch_for_closed_windows(spark, data_root):
+    from tidewatch.operators import auctions as au
+    from tidewatch.streaming.auctions import start_hot_items
+    work = tempfile.mkdtemp(prefix="tw-hot-")
+    events = spark.read.parquet(f"{data_root}/sf0.001/auction_events.parquet")
+    inbox = f"{work}/inbox"
+    _deliver(events.withColumn("_i", F.col("event_id")), inbox,
+             [(0, 300), (300, 600), (600, 10 ** 9)], "_i")
+    stream = folder_stream(spark, inbox, spark.read.parquet(inbox).schema, 1).drop("_i")
+    run_to_end(start_hot_items(stream, work, delay="1 hour"))
+    got = spark.read.parquet(f"{work}/hot_items").drop("batch_id")
+    assert got.count() > 0
+    batch = au.hot_items(au.bids(au.distinct_events(events)))
+    closed = got.select("window_start").distinct()
+    expected = batch.join(closed, "window_start")
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.select(*got.columns).collect()))
