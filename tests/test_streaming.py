@@ -255,3 +255,27 @@ def test_hot_items_stream_matches_batch_for_closed_windows(spark, data_root):
     closed = got.select("window_start").distinct()
     expected = batch.join(closed, "window_start")
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.select(*got.columns).collect()))
+
+
+def test_window_stream_evicts_idle_runs(spark):
+    work = tempfile.mkdtemp(prefix="tw-idle-")
+    msgs = _messages(spark)
+    params = window_params(_params(spark))
+    inbox = f"{work}/inbox"
+    # run 2 only appears in the first delivery; run 1 keeps arriving
+    first = msgs.where("run_id = 2 or seq < 2")
+    rest = msgs.where("run_id = 1 and seq >= 2")
+    first.coalesce(1).write.parquet(inbox)
+    _deliver(rest, inbox, [(2, 4), (4, 6), (6, 100)], "seq")
+    run_to_end(window_job.start_window_query(folder_stream(spark, inbox, msgs.schema, 1), params, work,
+                                             idle_batches=2))
+    emitted = spark.read.parquet(f"{work}/emitted")
+    assert emitted.where("run_id = 2").count() > 0
+    last = spark.read.parquet(f"{work}/state/open").agg(F.max("batch_id")).first()[0]
+    open_now = spark.read.parquet(f"{work}/state/open").where(F.col("batch_id") == last)
+    assert open_now.where("run_id = 2").count() == 0
+    window_job.flush(spark, work)
+    got = sorted(map(tuple, window_job.read_windows(spark, work).collect()))
+    expected = sorted(map(tuple, keyed_window_records(msgs.dropDuplicates(["run_id", "seq"])
+                                                      .join(params, "run_id")).collect()))
+    assert got == expected

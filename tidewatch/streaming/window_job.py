@@ -7,7 +7,8 @@ seen). Spark's built-in watermark is global and advances per micro-batch, so
 its drops would depend on how the stream is cut. The query therefore keeps
 its own small state, per micro-batch, in tables under its work folder:
 
-* ``state/run_max`` — the greatest event time seen per run;
+* ``state/run_max`` — the greatest event time seen per run and the last
+  micro-batch that brought it records;
 * ``state/open`` — the partial reduce (row count, latest record) of every
   window that can still receive rows.
 
@@ -56,7 +57,7 @@ def _finalise(windows: DataFrame, keyed: bool) -> DataFrame:
     return out.withColumn("value", encode_output(F.col("input_ts"), F.col("data"), F.col("key")))
 
 
-def _batch_writer(params: DataFrame, work: str, keyed: bool):
+def _batch_writer(params: DataFrame, work: str, keyed: bool, idle_batches: int | None):
     keys = _keys(keyed)
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -82,12 +83,16 @@ def _batch_writer(params: DataFrame, work: str, keyed: bool):
             partial = partial.unionByName(prev_open.select(*keys, "n", "_survivor"))
         merged = partial.groupBy(*keys).agg(F.sum("n").alias("n"),
                                             F.max("_survivor").alias("_survivor"))
-        run_max = b.groupBy("run_id").agg(F.max("input_ts").alias("max_ts"))
+        run_max = b.groupBy("run_id").agg(F.max("input_ts").alias("max_ts"),
+                                          F.lit(int(batch_id)).cast("long").alias("last_batch"))
         if prev_max is not None:
-            run_max = run_max.unionByName(prev_max.select("run_id", "max_ts"))
-        run_max = run_max.groupBy("run_id").agg(F.max("max_ts").alias("max_ts")).persist()
+            run_max = run_max.unionByName(prev_max.select("run_id", "max_ts", "last_batch"))
+        run_max = run_max.groupBy("run_id").agg(F.max("max_ts").alias("max_ts"),
+                                                F.max("last_batch").alias("last_batch")).persist()
         m = merged.join(run_max, "run_id").persist()
         closed = F.col("window_start") + F.col("window_size_ms") <= F.col("max_ts")
+        if idle_batches:
+            closed = closed | (F.lit(int(batch_id)) - F.col("last_batch") >= idle_batches)
         sinks.write_batch(_finalise(m.where(closed), keyed), f"{work}/emitted", batch_id)
         sinks.write_batch(m.where(~closed).select(*keys, "n", "_survivor"),
                           f"{work}/state/open", batch_id)
@@ -99,15 +104,18 @@ def _batch_writer(params: DataFrame, work: str, keyed: bool):
 
 
 def start_window_query(messages: DataFrame, params: DataFrame, work: str, keyed: bool = True,
-                       available_now: bool = True) -> StreamingQuery:
+                       available_now: bool = True, idle_batches: int | None = None) -> StreamingQuery:
     """Start the window job over a stream of ``messages`` rows.
 
     ``params`` comes from :func:`tidewatch.plans.pipelines.window_params`; runs
     missing from it are skipped. Exact repeated records (same run and
-    ``seq``) are dropped with Spark's streaming deduplication.
+    ``seq``) are dropped with Spark's streaming deduplication. With
+    ``idle_batches``, a run that received no record for that many
+    micro-batches is taken as finished: its open windows are emitted and
+    leave the state, so a long-running job does not accumulate them.
     """
     deduped = messages.dropDuplicates(["run_id", "seq"])
-    return start_batches(deduped, _batch_writer(params, work, keyed),
+    return start_batches(deduped, _batch_writer(params, work, keyed, idle_batches),
                          f"{work}/checkpoints/windows", available_now=available_now)
 
 
