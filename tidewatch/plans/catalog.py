@@ -23,7 +23,7 @@ PLAN_NAMES = (
     "duplicates_after_kill", "output_downtime",
     "throughput_job", "mean_active_throughput", "steady_state_mean", "offered_vs_target",
     "sustainable_throughput", "topic_tick_throughput", "topic_lag", "recovery_time_job",
-    "recovery_by_parameter", "source_rate", "metric_latency_summary",
+    "recovery_by_parameter", "source_rate", "metric_latency_summary", "throughput_around_kill",
     "network_counters", "counter_rates", "committed_offsets", "input_commit_rate",
     "standby_transfer_bytes", "task_placement", "kill_target_check", "standby_workers",
     "failed_tasks", "job_health", "active_outputs", "failure_timeline",

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tidewatch.functions.codec import integer_part
 from tidewatch.operators import latency as lt
 from tidewatch.operators import throughput as tp
+from tidewatch.plans.latency import PHASES
 from tidewatch.sources import tables as tb
 
 THROUGHPUT_COLUMNS = ["run_id", "topic", "ts", "total", "total_raw",
@@ -130,3 +131,19 @@ def metric_latency_summary(spark: SparkSession, folder: str) -> DataFrame:
     return m.groupBy("run_id", "ts", "subtask").agg(
         *[F.max(F.when(F.col("metric") == metric, F.col("_v"))).alias(col)
           for metric, col in LATENCY_METRICS.items()])
+
+
+def throughput_around_kill(spark: SparkSession, folder: str) -> DataFrame:
+    """Throughput before, during and after each run's first kill, per topic:
+    polls, mean and lowest total rate in the 30 s phases around the kill."""
+    kills = tb.first_kills(spark, folder).select("run_id", "kill_ts")
+    t = throughput_job(spark, folder).join(kills, "run_id")
+    rel = F.col("ts") - F.col("kill_ts")
+    phase = None
+    for name, lo, hi in PHASES:
+        cond = (rel >= lo) & (rel < hi)
+        phase = F.when(cond, F.lit(name)) if phase is None else phase.when(cond, F.lit(name))
+    d = t.withColumn("phase", phase).where(F.col("phase").isNotNull())
+    return d.groupBy("run_id", "topic", "phase").agg(
+        F.count(F.lit(1)).alias("polls"), F.avg("total_raw").alias("mean_rate"),
+        F.min("total_raw").alias("min_rate"))
