@@ -279,3 +279,14 @@ def test_window_stream_evicts_idle_runs(spark):
     expected = sorted(map(tuple, keyed_window_records(msgs.dropDuplicates(["run_id", "seq"])
                                                       .join(params, "run_id")).collect()))
     assert got == expected
+
+
+def test_previous_batch_lookup(spark):
+    work = tempfile.mkdtemp(prefix="tw-prev-")
+    df = spark.createDataFrame([(1,)], "x long")
+    assert sinks.read_previous_batch(spark, f"{work}/s", 0) is None
+    sinks.write_batch(df, f"{work}/s", 3)
+    sinks.write_batch(df.selectExpr("x + 1 AS x"), f"{work}/s", 5)
+    assert sinks.read_previous_batch(spark, f"{work}/s", 6).first().x == 2
+    assert sinks.read_previous_batch(spark, f"{work}/s", 5).first().x == 1
+    assert sinks.read_previous_batch(spark, f"{work}/s", 3) is None

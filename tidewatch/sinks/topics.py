@@ -32,6 +32,25 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(batch_path(path, batch_id))
 
 
+def read_previous_batch(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
+    """The rows written for the latest batch before ``batch_id`` (normally
+    ``batch_id - 1``), or None when there is none. Used by jobs that carry a
+    small state table from one micro-batch to the next."""
+    from pyspark.errors import AnalysisException
+    try:
+        return spark.read.parquet(batch_path(path, batch_id - 1))
+    except AnalysisException:
+        pass
+    try:
+        earlier = spark.read.parquet(path).where(F.col("batch_id") < batch_id)
+    except AnalysisException:
+        return None
+    last = earlier.agg(F.max("batch_id")).first()[0]
+    if last is None:
+        return None
+    return spark.read.parquet(batch_path(path, last))
+
+
 def exactly_once_sink(path: str, commits_path: str,
                       transform: Callable[[DataFrame], DataFrame] | None = None) -> BatchWriter:
     """``foreachBatch`` writer: data first, then the batch's commit record."""

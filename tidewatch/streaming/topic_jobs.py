@@ -37,8 +37,8 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
 def _dedup_writer(work: str, horizon_ms: int):
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        prev = _read_or_none(spark, sinks.batch_path(f"{work}/state/copies", batch_id - 1))
-        prev_max = _read_or_none(spark, sinks.batch_path(f"{work}/state/run_max", batch_id - 1))
+        prev = sinks.read_previous_batch(spark, f"{work}/state/copies", batch_id)
+        prev_max = sinks.read_previous_batch(spark, f"{work}/state/run_max", batch_id)
         p = lt.parsed_output(batch).persist()
         partial = p.groupBy("run_id", "data").agg(F.min(F.struct(*_FIRST)).alias("first"),
                                                   F.count(F.lit(1)).alias("copies"))

@@ -62,8 +62,8 @@ def _batch_writer(params: DataFrame, work: str, keyed: bool, idle_batches: int |
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        prev_max = _read_or_none(spark, sinks.batch_path(f"{work}/state/run_max", batch_id - 1))
-        prev_open = _read_or_none(spark, sinks.batch_path(f"{work}/state/open", batch_id - 1))
+        prev_max = sinks.read_previous_batch(spark, f"{work}/state/run_max", batch_id)
+        prev_open = sinks.read_previous_batch(spark, f"{work}/state/open", batch_id)
         b = batch.join(params, "run_id")
         if keyed:
             b = b.withColumn("group_key", F.when(F.col("depth") <= 1, F.col("key")).otherwise(
