@@ -1,9 +1,9 @@
 """Wire formats of the benchmark's topics.
 
 Input topic values are ASCII ``"<input_ts> <data>"``; output topic values are
-JSON ``{"inputTS":..,"data":..,"key":..}``. Decoding never raises: a malformed
-value yields a reason (input) or a null record (output) so callers can set it
-aside instead of failing the job.
+JSON ``{"inputTS":..,"data":..,"key":..}``. Decoding itself never raises: a
+malformed value yields a reason (input) or a null record (output) so callers
+can set it aside; :func:`strict_records` fails the job instead when wanted.
 """
 
 from __future__ import annotations
