@@ -37,6 +37,8 @@ def read_previous_batch(spark: SparkSession, path: str, batch_id: int) -> DataFr
     ``batch_id - 1``), or None when there is none. Used by jobs that carry a
     small state table from one micro-batch to the next."""
     from pyspark.errors import AnalysisException
+    if batch_id <= 0:
+        return None
     try:
         return spark.read.parquet(batch_path(path, batch_id - 1))
     except AnalysisException:
