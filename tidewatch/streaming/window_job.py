@@ -140,3 +140,16 @@ def read_windows(spark: SparkSession, work: str, keyed: bool = True) -> DataFram
     for d in parts[1:]:
         out = out.unionByName(d)
     return out.dropDuplicates(cols[:3] if keyed else cols[:2])
+
+
+def state_summary(spark: SparkSession, work: str) -> DataFrame:
+    """State held by the window job after every micro-batch, per run: open
+    windows, the rows they summarise and the run's event time so far."""
+    open_windows = (spark.read.parquet(f"{work}/state/open").groupBy("batch_id", "run_id")
+                    .agg(F.count(F.lit(1)).alias("open_windows"),
+                         F.sum("n").alias("rows_held")))
+    run_max = spark.read.parquet(f"{work}/state/run_max").select("batch_id", "run_id", "max_ts")
+    return (run_max.join(open_windows, ["batch_id", "run_id"], "left")
+            .select("run_id", "batch_id", "max_ts",
+                    F.coalesce(F.col("open_windows"), F.lit(0)).alias("open_windows"),
+                    F.coalesce(F.col("rows_held"), F.lit(0)).cast("long").alias("rows_held")))
