@@ -1,0 +1 @@
+"""Column functions: rekey map and its powers, lane-local keys, topic codecs, hash draws."""

@@ -1,0 +1 @@
+"""Structured Streaming forms of the jobs and the stream readers of the output topic."""
