@@ -45,8 +45,8 @@ def sample_per_class(df: DataFrame, label: str, key: str, rows: int) -> DataFram
     A first pass counts the classes, so that the second one reads texts of the
     chosen rows only. The same rows are chosen on every run.
     """
-    sizes = df.where(F.col(label).isNotNull()).groupBy(F.col(label).alias("_class")).agg(F.count("*").alias("_size"))
+    sizes = df.where(F.col(label).isNotNull()).groupBy(F.col(label).alias("_sampled")).agg(F.count("*").alias("_sampled_rows"))
     unit = F.pmod(F.xxhash64(F.col(key)), F.lit(1_000_003)) / F.lit(1_000_003.0)
-    return (df.join(sizes, F.col(label) == F.col("_class"))
-            .where(unit * F.col("_size") < rows)
-            .drop("_class", "_size"))
+    return (df.join(sizes, F.col(label) == F.col("_sampled"))
+            .where(unit * F.col("_sampled_rows") < rows)
+            .drop("_sampled", "_sampled_rows"))
