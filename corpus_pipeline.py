@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tidewatch.llm.bpe import read_vocabulary
 from tidewatch.llm.decontamination import drop_contaminated
@@ -25,8 +25,8 @@ def toxicity(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Cuts passages that an earlier document has."""
-    return drop_repeated_passages(docs)
+    """Cuts passages that an earlier document has, and counts characters anew."""
+    return drop_repeated_passages(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
