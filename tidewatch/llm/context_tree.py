@@ -118,9 +118,10 @@ def _steps(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[bytes], np.
 
 
 def by_beginning(words: DataFrame, size: int) -> DataFrame:
-    """Words (word, count) with an equal beginning in one task, sorted."""
-    return (words.select("word", "count").repartition(max(1, size // TASK_WORDS), F.substring("word", 1, DEPTH))
-            .sortWithinPartitions("word"))
+    """Words (word, count) with an equal beginning next to each other, about ``TASK_WORDS`` in a task."""
+    tasks = max(1, size // TASK_WORDS)
+    return (words.select("word", "count").repartition(tasks, F.substring("word", 1, DEPTH))
+            .sortWithinPartitions("word").coalesce(tasks))
 
 
 def train_contexts(words: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
