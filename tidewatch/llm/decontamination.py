@@ -22,6 +22,8 @@ from tidewatch.llm.shared import read_table, stored
 MASKS = ("111011011", "110110111", "101111101")
 #: Words compared around a hit and the share of them that must agree.
 WINDOW, AGREEMENT = 13, 0.8
+#: Documents whose words are held in memory at a time.
+DOCUMENTS = 1000
 #: Slots of the bitmap that tells which seeds the benchmark may have.
 SLOTS = 1 << 23
 
@@ -80,7 +82,7 @@ def suspect_regions(docs: DataFrame, bitmap: np.ndarray, short: list[int], key:
     masks = [*MASKS, *("1" * n for n in short)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(i, DOCUMENTS) for b in batches for i in range(0, len(b), DOCUMENTS)):
             hashes, starts = word_hashes(batch.column(1).to_pylist())
             hits = []
             for mask in masks:
