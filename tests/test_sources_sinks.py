@@ -1,4 +1,4 @@
-"""Generator, load producer, discard sink and the scan spreading rule."""
+"""Generator, load producer and discard sink."""
 
 from pyspark.sql import functions as F
 

@@ -11,12 +11,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_SIGNED_INT = r"^-?[0-9]+$"
-_UNSIGNED_INT = r"^[0-9]+$"
+_SIGNED_INT = r"^-?[0-9]+\z"
+_UNSIGNED_INT = r"^[0-9]+\z"
 # Hex of a byte string whose every byte is 0..127.
-_ASCII_HEX = r"^([0-7][0-9A-F])*$"
+_ASCII_HEX = r"^([0-7][0-9A-F])*\z"
 
-OUTPUT_JSON_SCHEMA = "inputTS string, data long, key long"
+OUTPUT_JSON_FIELDS = "inputTS: string, data: bigint, key: bigint"
 
 # Reasons a value of the input topic is malformed, in the order they are tested.
 MALFORMED_REASONS = ("empty", "not_ascii", "too_few_tokens", "bad_input_ts", "bad_data")
@@ -86,8 +86,14 @@ def strict_records(decoded: DataFrame, rec: str = "rec") -> DataFrame:
 
 
 def output_json(value: Column) -> Column:
-    """The output-topic value parsed as JSON (null when it is not an object)."""
-    return F.from_json(value.cast("string"), OUTPUT_JSON_SCHEMA)
+    """The output-topic value parsed as JSON (null when it is not one object).
+
+    It is parsed as the only element of an array: a parser stops at the end of a
+    lone object and would overlook text after it.
+    """
+    parsed = F.from_json(F.concat(F.lit("["), value.cast("string"), F.lit("]")),
+                         f"array<struct<{OUTPUT_JSON_FIELDS}>>", {"allowSingleQuotes": "false"})
+    return F.when(F.size(parsed) == 1, F.get(parsed, 0))
 
 
 def output_record(j: Column) -> Column:
@@ -158,5 +164,5 @@ def integer_part(text: Column) -> Column:
 
     Null, empty, ``NaN`` and anything that is not decimal text give null.
     """
-    ok = text.rlike(r"^[+-]?[0-9]+(\.[0-9]*)?$")
+    ok = text.rlike(r"^[+-]?[0-9]+(\.[0-9]*)?\z")
     return F.when(ok, F.regexp_extract(text, r"^([+-]?[0-9]+)", 1).try_cast("long"))

@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewatch.functions.codec import align_down, align_up, epoch_millis, parse_output_rows
-from tidewatch.sources.tables import spread
 from tidewatch.operators.percentiles import exact_percentiles
 from tidewatch.operators.scan import with_row_index
 
@@ -37,7 +36,7 @@ def split_output(log: DataFrame) -> tuple[DataFrame, DataFrame]:
     Parsed rows carry ``input_ts``, ``data``, ``key`` and ``output_ts`` (append
     time in epoch ms); unparseable rows are returned unchanged for quarantine.
     """
-    d = parse_output_rows(spread(log), "value", "_rec")
+    d = parse_output_rows(log, "value", "_rec")
     parsed = (d.where(F.col("_rec").isNotNull())
                .withColumn("input_ts", F.col("_rec.input_ts"))
                .withColumn("data", F.col("_rec.data"))

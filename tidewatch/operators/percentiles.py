@@ -6,15 +6,16 @@ aggregation (duplicates are combined map-side), and only the histogram — whose
 size is the number of distinct values, e.g. distinct latencies in a bucket — is
 scanned in order. No group's raw rows are ever collected into one task.
 
-Interpolation uses the customary double-precision formula
-``lo + (hi - lo) * (pos - floor(pos))`` with ``pos = (n - 1) * q``, the same
-arithmetic as SQL ``quantile_cont``/``percentile``, so truncated results agree
-with those tools to the last unit.
+Positions and interpolated values are computed in whole numbers, as fractions of
+the quantile's denominator, so a result that is exactly a whole number is never
+truncated to the one below.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from fractions import Fraction
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -38,18 +39,19 @@ def exact_percentiles(df: DataFrame, by: Sequence[str], value: str,
     if sum_col:
         aggs.append(F.sum(F.col(value) * F.col("_cnt")).alias(sum_col))
     for name, q in quantiles.items():
-        pos = (F.col("_n") - 1).cast("double") * F.lit(float(q))
-        idx_lo = F.floor(pos).cast("long")
-        idx_hi = F.ceil(pos).cast("long")
+        exact = Fraction(str(q))
+        pos = (F.col("_n") - 1) * F.lit(exact.numerator)
+        frac = F.pmod(pos, F.lit(exact.denominator))
+        idx_lo = ((pos - frac) / exact.denominator).cast("long")
+        idx_hi = idx_lo + (frac > 0).cast("long")
         in_lo = (F.col("_lo") <= idx_lo) & (idx_lo < F.col("_hi"))
         in_hi = (F.col("_lo") <= idx_hi) & (idx_hi < F.col("_hi"))
         aggs += [F.min(F.when(in_lo, F.col(value))).alias(f"_{name}_lo"),
                  F.min(F.when(in_hi, F.col(value))).alias(f"_{name}_hi"),
-                 F.first(pos - idx_lo).alias(f"_{name}_frac")]
+                 F.first(frac).alias(f"_{name}_frac")]
     out = hist.groupBy(*by).agg(*aggs)
     cols = [*[F.col(c) for c in by], F.col(rows_col)] + ([F.col(sum_col)] if sum_col else [])
     for name in quantiles:
-        lo = F.col(f"_{name}_lo").cast("double")
-        hi = F.col(f"_{name}_hi").cast("double")
-        cols.append((lo + (hi - lo) * F.col(f"_{name}_frac")).cast("long").alias(name))
+        parts = Fraction(str(quantiles[name])).denominator
+        cols.append(F.expr(f"(_{name}_lo * {parts} + (_{name}_hi - _{name}_lo) * _{name}_frac) div {parts}").alias(name))
     return out.select(*cols)

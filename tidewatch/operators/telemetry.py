@@ -28,7 +28,7 @@ def _fields(line):
 
 
 def _unsigned(tok):
-    return F.when(tok.rlike(r"^[0-9]+$"), tok.try_cast("long"))
+    return F.when(tok.rlike(r"^[0-9]+\z"), tok.try_cast("long"))
 
 
 def network_counters(lines: DataFrame, interface: str = "eth0") -> DataFrame:

@@ -12,6 +12,12 @@ def _events(spark: SparkSession, folder: str) -> DataFrame:
     return au.distinct_events(tb.read_table(spark, folder, "auction_events"))
 
 
+def _distinct(events: DataFrame, *kinds) -> list[DataFrame]:
+    """Events of each kind without repeats. Repeated events are exact copies, so the
+    kind is chosen first: its filter reaches the scan and other events aren't shuffled."""
+    return [au.distinct_events(kind(events)) for kind in kinds]
+
+
 def auction_event_catalogue(spark: SparkSession, folder: str) -> DataFrame:
     """Every distinct event with its type, time, entity id and validity (batch
     form of the catalogue the streaming ingest writes)."""
@@ -21,22 +27,23 @@ def auction_event_catalogue(spark: SparkSession, folder: str) -> DataFrame:
 
 def local_item_suggestion(spark: SparkSession, folder: str) -> DataFrame:
     """Query 3: category-10 auctions sold by people in Oregon, Idaho or California."""
-    e = _events(spark, folder)
-    return au.local_item_suggestion(au.persons(e), au.auctions(e))
+    e = tb.read_table(spark, folder, "auction_events")
+    return au.local_item_suggestion(*_distinct(e, au.persons, au.auctions))
 
 
 def category_average_price(spark: SparkSession, folder: str) -> DataFrame:
     """Query 4: mean winning price of closed auctions per category."""
-    e = _events(spark, folder)
-    return au.category_average_price(au.auctions(e), au.bids(e))
+    e = tb.read_table(spark, folder, "auction_events")
+    return au.category_average_price(*_distinct(e, au.auctions, au.bids))
 
 
 def hot_items(spark: SparkSession, folder: str) -> DataFrame:
     """Query 5: most-bid auctions per one-hour window sliding every ten minutes."""
-    return au.hot_items(au.bids(_events(spark, folder)))
+    e = tb.read_table(spark, folder, "auction_events")
+    return au.hot_items(*_distinct(e, au.bids))
 
 
 def new_user_activity(spark: SparkSession, folder: str) -> DataFrame:
     """Query 8: people who open an auction within twelve hours of registering."""
-    e = _events(spark, folder)
-    return au.new_user_activity(au.persons(e), au.auctions(e))
+    e = tb.read_table(spark, folder, "auction_events")
+    return au.new_user_activity(*_distinct(e, au.persons, au.auctions))

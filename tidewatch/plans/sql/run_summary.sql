@@ -4,7 +4,8 @@ rt AS ({{recovery_time}}),
 st AS (SELECT run_id, steady_mean FROM ({{steady_state_mean}}) WHERE topic = 'load-out'),
 ma AS (SELECT run_id, mean_rate FROM ({{mean_active_throughput}}) WHERE topic = 'load-out'),
 po AS ({{parsed_output}}),
-lat AS (SELECT run_id, trunc(quantile_cont(output_ts - input_ts, 0.99))::BIGINT AS latency_p99 FROM po GROUP BY run_id),
+lat AS (SELECT run_id, ((v[(n - 1) * 99 // 100 + 1] * 100 + (v[((n - 1) * 99 + 99) // 100 + 1] - v[(n - 1) * 99 // 100 + 1]) * ((n - 1) * 99 % 100)) // 100)::BIGINT AS latency_p99
+        FROM (SELECT run_id, count(*) AS n, list_sort(list(output_ts - input_ts)) AS v FROM po GROUP BY run_id)),
 inp AS ({{input_records}}),
 outp AS (SELECT * FROM po),
 ar AS (SELECT run_id FROM runs WHERE operator = 'map' AND run_id IN (SELECT run_id FROM input_log)),

@@ -1,8 +1,8 @@
 """Sinks of the stream job.
 
 * :func:`exactly_once_sink` — a micro-batch is written to its own
-  ``batch_id=N`` folder, replacing any earlier attempt of the same batch,
-  and only then is its commit time recorded. A reader that keeps only batches
+  ``batch_id=N`` folder, replacing an earlier attempt that was not committed,
+  and only then is its commit time recorded. A committed batch is never written again. A reader that keeps only batches
   with a commit record sees every row once, also across restarts.
 * :func:`at_least_once_sink` — appends every attempt; a replayed batch shows
   up twice, as with a non-transactional topic producer.
@@ -53,10 +53,24 @@ def read_previous_batch(spark: SparkSession, path: str, batch_id: int) -> DataFr
     return spark.read.parquet(batch_path(path, last))
 
 
+def is_committed(spark: SparkSession, commits_path: str, batch_id: int) -> bool:
+    """Whether the batch has a commit record."""
+    from pyspark.errors import AnalysisException
+    try:
+        return not spark.read.schema("commit_ts long").parquet(batch_path(commits_path, batch_id)).isEmpty()
+    except AnalysisException:
+        return False
+
+
 def exactly_once_sink(path: str, commits_path: str,
                       transform: Callable[[DataFrame], DataFrame] | None = None) -> BatchWriter:
-    """``foreachBatch`` writer: data first, then the batch's commit record."""
+    """``foreachBatch`` writer: data first, then the batch's commit record.
+
+    Replaying a committed batch does nothing, so its rows and commit time stay.
+    """
     def write(df: DataFrame, batch_id: int) -> None:
+        if is_committed(df.sparkSession, commits_path, batch_id):
+            return
         out = transform(df) if transform else df
         write_batch(out, path, batch_id)
         commit = df.sparkSession.createDataFrame(

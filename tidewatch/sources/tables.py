@@ -28,23 +28,6 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over the cluster before costly per-row work.
-
-    A scan that yields fewer partitions than the cluster's default
-    parallelism (a small or unsplittable file) would run its parsing on a few
-    cores; it is repartitioned round-robin. Wide scans are left as they are,
-    so on large inputs this adds no shuffle. Streams are left alone (their
-    micro-batch size is set by the trigger).
-    """
-    if df.isStreaming:
-        return df
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
-
-
 def messages(spark: SparkSession, folder: str) -> DataFrame:
     """Source replay of every run, one row per (run_id, seq)."""
     return raw_messages(spark, folder).dropDuplicates(["run_id", "seq"])

@@ -14,14 +14,15 @@ from tidewatch.sources.tables import table_path
 
 
 def table_stream(spark: SparkSession, folder: str, name: str,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Replay one table file of ``folder`` as a stream (reads from the start)."""
-    schema = spark.read.parquet(table_path(folder, name)).schema
-    reader = (spark.readStream.format("parquet").schema(schema)
-              .option("pathGlobFilter", f"{name}.parquet"))
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.load(folder)
+                 max_files_per_trigger: int = 1000) -> DataFrame:
+    """Replay one table of ``folder`` as a stream, from its start.
+
+    The table may be a single file or a folder of part files; the pattern in
+    the path matches both. ``max_files_per_trigger`` bounds a micro-batch.
+    """
+    path = table_path(folder, name)
+    return (spark.readStream.format("parquet").schema(spark.read.parquet(path).schema)
+            .option("maxFilesPerTrigger", max_files_per_trigger).load(f"{path[:-1]}[t]"))
 
 
 def folder_stream(spark: SparkSession, path: str, schema,

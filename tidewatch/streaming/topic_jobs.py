@@ -132,7 +132,7 @@ def start_committed_reader(topic: DataFrame, commits: DataFrame, work: str,
     else:
         rows = rows.join(c.dropDuplicates(["run_id", "batch_id"]), ["run_id", "batch_id"])
     out = rows.select("run_id", "partition", "offset", "batch_id", "commit_ts",
-                      F.col("value").cast("string").alias("value_text"))
+                      F.make_valid_utf8(F.col("value").cast("string")).alias("value_text"))
     w = (out.writeStream.format("parquet").option("path", f"{work}/rows")
          .option("checkpointLocation", f"{work}/checkpoints/committed").outputMode("append"))
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 second")
