@@ -177,7 +177,10 @@ def decontamination_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, key: str = "doc_id") -> DataFrame:
-    """The documents without benchmark passages, with their columns as they came."""
+    """The documents without benchmark passages, with their columns as they came.
+
+    A key goes with all its rows if one of them has a passage.
+    """
     found = find_overlaps(docs, items, key).select(F.col(key).alias("_found")).distinct()
     rows = docs.select(F.struct("*").alias("row"))
     return rows.join(found, F.col(f"row.{key}").eqNullSafe(F.col("_found")), "left_anti").select("row.*")

@@ -77,15 +77,16 @@ class PrefixCounts(dict):
 
     def prefixes(self, part: str) -> list[int]:
         """Token counts of every prefix, by characters, from 0 to the whole part."""
-        counts = [0]
+        counts, done = [0], 0
         for piece in _PIECES.findall(part):
-            before = counts[-1]
             if piece[0] == "'" or piece.isspace():  # a shorter prefix may be split in another way
                 at = len(counts) - 1
                 counts += [len(self.encoder.rank_list(part[:at + k])) for k in range(1, len(piece) + 1)]
+                done += len(self.encoder.rank_list(piece))
             else:
                 by_byte = self.piece(piece.encode())
-                counts += [before + by_byte[end] for end in accumulate(len(c.encode()) for c in piece)]
+                counts += [done + by_byte[end] for end in accumulate(len(c.encode()) for c in piece)]
+                done = counts[-1]
         return counts
 
     def __missing__(self, word: str) -> int:
