@@ -135,10 +135,9 @@ def fold_latest_exact(df: DataFrame, by: Sequence[str]) -> DataFrame:
     left fold rekeys the survivor on every merge after it first wins, which is
     ``n - max(winner_pos, 2) + 1`` times.
 
-    Both steps are aggregations with map-side partial combining; the records
-    meet the one-row-per-key winners in a join whose small side is broadcast
-    while it fits, and whose hot-key partitions AQE splits otherwise, so a key
-    holding a large share of a run is never handled by one task.
+    The winners come from an aggregation with map-side partial combining. Their arrival
+    positions need a join on the key, which handles all records of a key in one task unless the
+    winners are few enough to be broadcast.
     """
     by = list(by)
     agg = df.groupBy(*by).agg(F.count(F.lit(1)).alias("n"),
