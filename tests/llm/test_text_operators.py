@@ -151,3 +151,26 @@ def test_likelihood_is_a_distribution_over_next_bytes(spark):
     found = {r.doc_id: r for r in context_tree.score_texts(docs, training="_key < 50").collect()}
     assert found[99].n_known == 3 and found[98].n_known == 1 and found[0].train_tokens == 20 * 61
     assert found[99].bits_per_byte < 1 < found[98].bits_per_byte
+
+
+def test_topics_and_used_words_change_the_cost_of_a_text():
+    counts, code = np.array([[9, 0], [1, 30], [0, 0]]), np.array([-1.0, -0.5, -400.0])
+    shares = np.array([0.3, 0.7])
+    text = np.array([0, 1, 0, 2, 2, 1])
+    found = context_tree.text_code(text, code, context_tree.topic_gains(counts, shares), shares)
+    belief, total = shares.copy(), 0.0
+    for place, word in enumerate(text):
+        gain = (counts[word] + shares) / (counts[word].sum() + 1) / shares
+        used = int((text[:place] == word).sum())
+        log_corpus = code[word] + np.log10((belief * gain).sum() * context_tree.REUSE)
+        total += (np.log10(used + 10 ** log_corpus) if used else log_corpus) - np.log10(place + context_tree.REUSE)
+        belief = belief * gain / (belief * gain).sum()
+    assert found == pytest.approx(total)
+
+
+def test_topics_that_suit_a_text_make_it_likelier(spark):
+    # made up for the test: two "languages" that share no word
+    rows = [(i, ("tide moor keel " if i % 2 else "sol mar luz ") * 9, "a" if i % 2 else "b") for i in range(40)]
+    docs = spark.createDataFrame(rows + [(98, "keel moor tide keel", None), (99, None, "c")], "doc_id long, text string, lang string")
+    alone, mixed = ({r.doc_id: r.score for r in context_tree.score_texts(docs, training="_key < 40", topic=t).collect()} for t in (None, "lang"))
+    assert len(mixed) == 42 and mixed[98] > alone[98] + 0.2

@@ -7,6 +7,10 @@ weight of each depth follows from how well it and all deeper ones coded the
 training texts. Contexts end where a word starts, so a word costs the same wherever it
 stands, and each distinct word is scored once.
 
+Two things before a word change its cost in a text. The training texts' topics, such as languages, show
+which words go together: each word read so far makes some topics likelier, and they make their own words
+likelier. And words that the text has already used are likely to return.
+
 Counts of contexts up to ``DEPTH`` bytes share a table of ``SLOTS`` entries, which is small enough to
 send to all tasks. Word beginnings, whose number grows with the corpus, are
 counted where their words are.
@@ -27,6 +31,8 @@ from tidewatch.llm.shared import read_table, stored
 DEPTH, SLOTS = 5, 1 << 21
 #: Words per task and per step when scoring words; tokens in a block of documents.
 TASK_WORDS, STEP_WORDS, BLOCK_TOKENS = 500_000, 30_000, 4_000_000
+#: Most topics told apart; rarer ones count as one. After ``REUSE`` words a text's own words weigh as much as the corpus.
+TOPICS, REUSE = 8, 5000
 
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -101,26 +107,29 @@ class Decisions:
 
 
 def _steps(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[bytes], np.ndarray]]:
-    """Sorted words and counts in steps that never part words with an equal beginning."""
+    """Sorted words and their counts by topic in steps that never part words with an equal beginning."""
     words: list[bytes] = []
-    counts: list[int] = []
+    counts = np.zeros((0, 0), dtype=np.int64)
     for batch in batches:
+        if not len(batch):
+            continue
+        more = batch.column(1).flatten().to_numpy().reshape(len(batch), -1)
+        counts = np.concatenate([counts, more]) if words else more
         words += batch.column(0).to_pylist()
-        counts += batch.column(1).to_pylist()
         while len(words) > STEP_WORDS:
             cut = next((i for i in range(STEP_WORDS, len(words)) if words[i][:DEPTH] != words[i - 1][:DEPTH]), None)
             if cut is None:
                 break
-            yield words[:cut], np.array(counts[:cut], dtype=np.float64)
+            yield words[:cut], counts[:cut]
             words, counts = words[cut:], counts[cut:]
     if words:
-        yield words, np.array(counts, dtype=np.float64)
+        yield words, counts
 
 
 def by_beginning(words: DataFrame, size: int) -> DataFrame:
-    """Words (word, count) with an equal beginning next to each other, about ``TASK_WORDS`` in a task."""
+    """Words (word, counts) with an equal beginning next to each other, about ``TASK_WORDS`` in a task."""
     tasks = max(1, size // TASK_WORDS)
-    return (words.select("word", "count").repartition(tasks, F.substring("word", 1, DEPTH))
+    return (words.select("word", "counts").repartition(tasks, F.substring("word", 1, DEPTH))
             .sortWithinPartitions("word").coalesce(tasks))
 
 
@@ -130,7 +139,7 @@ def train_contexts(words: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]
         seen, deeper = np.zeros((2, SLOTS)), np.zeros(SLOTS)
         parent, depth_of = np.zeros(SLOTS, dtype=np.int32), np.zeros(SLOTS, dtype=np.int8)
         for words, counts in _steps(batches):
-            d = Decisions(words)
+            d, counts = Decisions(words), counts.sum(axis=1).astype(np.float64)
             weight = np.broadcast_to(counts[d.word], d.bit.shape)
             above = d.slots(0)
             for depth in range(DEPTH + 1):
@@ -150,7 +159,7 @@ def train_contexts(words: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]
                  pa.array(seen[1][part]), pa.array(deeper[part])], ["slot", "parent", "depth", "zeros", "ones", "deeper"])
 
     # at most SLOTS rows, whatever the corpus
-    table = (by_beginning(words.where("count > 0"), size)
+    table = (by_beginning(words.where("exists(counts, n -> n > 0)"), size)
              .mapInArrow(count, "slot int, parent int, depth byte, zeros double, ones double, deeper double")
              .groupBy("slot").agg(F.min("parent").alias("parent"), F.max("depth").alias("depth"),
                                   *(F.sum(c).alias(c) for c in ("zeros", "ones", "deeper"))).toArrow())
@@ -172,11 +181,11 @@ def train_contexts(words: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]
 
 
 def score_words(words: DataFrame, size: int, one: np.ndarray, stop: np.ndarray) -> DataFrame:
-    """Rows (word, count, code): ``code`` is the log10 probability of the word and the blank after it."""
+    """Rows (word, counts, code): ``code`` is the log10 probability of the word and the blank after it."""
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for words, counts in _steps(batches):
             d = Decisions(words)
-            group, zeros, ones = d.counted_beginnings(counts)
+            group, zeros, ones = d.counted_beginnings(counts.sum(axis=1).astype(np.float64))
             chance = np.full(d.bit.shape, -1.0)
             known = (zeros + ones > 0)[group]
             chance[:, d.deep] = np.where(known, ((ones + 0.5) / (zeros + ones + 1))[group], -1.0)
@@ -186,23 +195,48 @@ def score_words(words: DataFrame, size: int, one: np.ndarray, stop: np.ndarray)
                 chance = np.where(own < 0, chance, np.where(chance < 0, own, weight * own + (1 - weight) * chance))
             chance[chance < 0] = 0.5
             bits = np.log10(np.where(d.bit, chance, 1 - chance)).sum(axis=0)
-            yield pa.RecordBatch.from_arrays([pa.array(words, pa.binary()), pa.array(counts.astype(np.int64)),
-                                              pa.array(np.bincount(d.word, bits, len(words)))], ["word", "count", "code"])
+            yield pa.RecordBatch.from_arrays([pa.array(words, pa.binary()), _lists(counts),
+                                              pa.array(np.bincount(d.word, bits, len(words)), pa.float32())], ["word", "counts", "code"])
+
+    return by_beginning(words, size).mapInArrow(score, "word binary, counts array<long>, code float")
+
+
+def _lists(rows: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(np.arange(len(rows) + 1) * rows.shape[1], pa.int32()), pa.array(rows.ravel()))
+
+
+def topic_gains(counts: np.ndarray, topics: np.ndarray) -> np.ndarray:
+    """Log10 of how much likelier each topic makes each word; ``topics`` are the topics' shares of all words."""
+    return np.log10((counts + topics) / (counts.sum(axis=1, keepdims=True) + 1) / topics)
+
 
-    return by_beginning(words, size).mapInArrow(score, "word binary, count long, code double")
+def text_code(numbers: np.ndarray, code: np.ndarray, gains: np.ndarray, topics: np.ndarray) -> float:
+    """Log10 probability of a text, given as numbers of words, from the words' own ones."""
+    so_far = np.log10(topics) + np.concatenate([np.zeros((1, len(topics))), np.cumsum(gains[numbers], axis=0)])
+    most = so_far.max(axis=1)
+    all_topics = most + np.log10((10 ** (so_far - most[:, None])).sum(axis=1))
+    own = code[numbers] + np.diff(all_topics) + math.log10(REUSE)
+    order = np.argsort(numbers, kind="stable")
+    ordered = numbers[order]
+    used = np.empty(len(numbers))
+    used[order] = np.arange(len(numbers)) - np.searchsorted(ordered, ordered)
+    again = used > 0
+    own[again] = np.log10(used[again] + 10 ** own[again])
+    return float((own - np.log10(np.arange(len(numbers)) + REUSE)).sum())
 
 
-def number_words(docs: DataFrame, training: str) -> DataFrame:
+def number_words(docs: DataFrame, topics: int) -> DataFrame:
     """Documents as word numbers, and the numbered words, per block of documents.
 
+    ``docs`` has ``_key``, ``_text``, ``_training`` and ``_topic``, a number below ``topics``.
     Rows of documents have ``_key``, ``training`` and ``numbers``; rows of words have
-    ``number``, ``word`` and their ``count`` in the block's training texts.
+    ``number``, ``word`` and their ``counts`` by topic in the block's training texts.
     """
     kind = docs.schema["_key"].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         numbers: dict[bytes, int] = {}
-        counts = np.zeros(1 << 16, dtype=np.int64)
+        counts = np.zeros((topics, 1 << 16), dtype=np.int64)
         block, tokens = TaskContext.get().partitionId() << 24, 0
 
         def vocabulary() -> Iterator[pa.RecordBatch]:
@@ -212,58 +246,71 @@ def number_words(docs: DataFrame, training: str) -> DataFrame:
                 n = len(part)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([block] * n, pa.int64()), pa.nulls(n, key_type), pa.nulls(n, pa.bool_()), pa.nulls(n, pa.binary()),
-                     pa.array(np.arange(at, at + n), pa.int32()), pa.array(part, pa.binary()), pa.array(counts[at:at + n])], names)
+                     pa.array(np.arange(at, at + n), pa.int32()), pa.array(part, pa.binary()),
+                     _lists(counts[:, at:at + n].T)], names)
 
-        names = ["block", "_key", "training", "numbers", "number", "word", "count"]
+        names = ["block", "_key", "training", "numbers", "number", "word", "counts"]
         key_type = pa.int64()
         for batch in batches:
             key_type = batch.column(0).type
             coded = []
-            for text, trains in zip(batch.column(1), batch.column(2).to_pylist(), strict=True):
+            for text, trains, topic in zip(batch.column(1), *(batch.column(i).to_pylist() for i in (2, 3)), strict=True):
                 words = (text.as_py() or "").encode().lower().split()  # bytes: A to Z and ASCII white space only
                 words.append(b"")  # the end
                 own = np.array([numbers.setdefault(w, len(numbers)) for w in words], dtype=np.int32)
-                if len(numbers) > len(counts):
-                    counts = np.concatenate([counts, np.zeros(max(len(counts), len(numbers)), dtype=np.int64)])
+                if len(numbers) > counts.shape[1]:
+                    counts = np.pad(counts, ((0, 0), (0, len(numbers))))
                 if trains:
-                    np.add.at(counts, own, 1)
+                    np.add.at(counts[topic], own, 1)
                 tokens += len(own)
                 coded.append(own.tobytes())
             n = len(coded)
             yield pa.RecordBatch.from_arrays(
                 [pa.array([block] * n, pa.int64()), batch.column(0), batch.column(2), pa.array(coded, pa.binary()),
-                 pa.nulls(n, pa.int32()), pa.nulls(n, pa.binary()), pa.nulls(n, pa.int64())], names)
+                 pa.nulls(n, pa.int32()), pa.nulls(n, pa.binary()), pa.nulls(n, pa.list_(pa.int64()))], names)
             if tokens > BLOCK_TOKENS:
                 yield from vocabulary()
-                numbers, counts, tokens, block = {}, np.zeros(1 << 16, dtype=np.int64), 0, block + 1
+                numbers, counts, tokens, block = {}, np.zeros((topics, 1 << 16), dtype=np.int64), 0, block + 1
         yield from vocabulary()
 
-    return docs.select("_key", "_text", F.expr(training).alias("_training")).mapInArrow(
-        run, f"block long, _key {kind}, training boolean, numbers binary, number int, word binary, count long")
+    return docs.select("_key", "_text", "_training", "_topic").mapInArrow(
+        run, f"block long, _key {kind}, training boolean, numbers binary, number int, word binary, counts array<long>")
 
 
-def score_texts(docs: DataFrame, training: str = "true", key: str = "doc_id", text: str = "text") -> DataFrame:
+def score_texts(docs: DataFrame, training: str = "true", key: str = "doc_id", text: str = "text",
+                topic: str | None = None) -> DataFrame:
     """One row per input row with the log10 probability of its text under a model of the training rows.
 
-    ``training`` is a condition on ``_key``, the row's key. Returns the key, training, n_tokens, n_known,
+    ``training`` is a condition on ``_key``, the row's key. ``topic`` names a column whose values tell kinds of training texts
+    apart; it is never read for the text that is scored. Returns the key, training, n_tokens, n_known,
     train_tokens, base_score (single words with add-one smoothing), score, and bits_per_byte. Null and empty texts
-    are the end alone, repeated rows stay, and without training rows every bit costs one bit.
+    are the end alone, null topics are one of the rare topics, repeated rows stay, and without training rows every bit of a
+    word's first use costs one bit.
     """
-    numbered = stored(number_words(docs.select(F.col(key).alias("_key"), F.col(text).alias("_text")), training), "numbered-words")
+    rows = docs.select(F.col(key).alias("_key"), F.col(text).alias("_text"), (F.col(topic) if topic else F.lit(None)).cast("string").alias("_name"))
+    rows = rows.withColumn("_training", F.expr(training))
+    common = [r[0] for r in rows.where("_training and _name is not null").groupBy("_name").count()
+              .orderBy(F.desc("count"), "_name").limit(TOPICS).collect()] if topic else []
+    number = F.coalesce(F.array_position(F.array(*map(F.lit, common)).cast("array<string>"), F.col("_name")), F.lit(0)).cast("int")
+    numbered = stored(number_words(rows.withColumn("_topic", number), len(common) + 1), "numbered-words")
     vocabulary = numbered.where("number is not null")
-    words = stored(vocabulary.groupBy("word").agg(F.sum("count").alias("count")), "words")
-    size, distinct, total = words.agg(F.count("*"), F.count(F.when(F.col("count") > 0, 1)), F.coalesce(F.sum("count"), F.lit(0))).first()
+    words = stored(vocabulary.groupBy("word").agg(F.array(*(F.sum(F.col("counts")[i]) for i in range(len(common) + 1))).alias("counts")), "words")
+    size, distinct, *by_topic = words.agg(F.count("*"), F.count_if(F.expr("exists(counts, n -> n > 0)")), *(
+        F.coalesce(F.sum(F.col("counts")[i]), F.lit(0)) for i in range(len(common) + 1))).first()
+    total = sum(by_topic)
+    shares = (np.array(by_topic) + 1) / (total + len(by_topic))
     scored = score_words(words, size, *train_contexts(words, size))
-    base = F.log10((F.col("count") + 1) / F.lit(float(total + distinct + 1)))
-    costs = (vocabulary.select("block", "number", "word").join(
-        scored.select("word", (F.col("count") > 0).alias("known"), base.alias("base"), "code"), "word")
-        .select("block", "number", "known", "base", "code", F.length("word").alias("size")))
+    costs = vocabulary.select("block", "number", "word").join(scored, "word").select(
+        "block", "number", "counts", "code", F.length("word").alias("size"))
 
     def add_up(texts: pa.Table, costs: pa.Table) -> pa.Table:
         order = np.argsort(costs["number"].to_numpy())
-        known, base, code, size = (costs[c].to_numpy()[order] for c in ("known", "base", "code", "size"))
+        code, size = (costs[c].to_numpy()[order] for c in ("code", "size"))
+        counts = costs["counts"].combine_chunks().flatten().to_numpy().reshape(len(order), -1)[order] if len(order) else np.zeros((0, len(shares)))
+        seen, gains, code = counts.sum(axis=1), topic_gains(counts, shares), code.astype(np.float64)
+        base = np.log10((seen + 1) / (total + distinct + 1))
         rows = [np.frombuffer(x.as_py(), dtype=np.int32) for x in texts["numbers"]]
-        sums = [(len(r), int(known[r].sum()), float(base[r].sum()), float(code[r].sum()), int(size[r].sum()) + len(r)) for r in rows]
+        sums = [(len(r), int((seen[r] > 0).sum()), float(base[r].sum()), text_code(r, code, gains, shares), int(size[r].sum()) + len(r)) for r in rows]
         count, n_known, base_sum, code_sum, n_bytes = zip(*sums, strict=True) if sums else ((),) * 5
         return pa.table({"_key": texts["_key"], "training": texts["training"], "n_tokens": pa.array(count, pa.int64()),
                          "n_known": pa.array(n_known, pa.int64()), "base_score": pa.array(base_sum, pa.float64()),
@@ -280,6 +327,6 @@ def score_texts(docs: DataFrame, training: str = "true", key: str = "doc_id", te
 def text_likelihood_job(spark: SparkSession, folder: str) -> DataFrame:
     """Log10 probability of all documents under a model of six of seven folds."""
     docs = read_table(spark, folder, "documents")
-    scored = score_texts(docs, training="crc32(cast(coalesce(cast(_key as string), '') as binary)) % 7 != 2")
+    scored = score_texts(docs, topic="lang", training="crc32(cast(coalesce(cast(_key as string), '') as binary)) % 7 != 2")
     return scored.select("doc_id", (~F.col("training")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score",
                          "score", "bits_per_byte")
