@@ -15,6 +15,7 @@ from collections.abc import Iterator
 from functools import lru_cache
 from itertools import accumulate
 
+import ahocorasick
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -33,11 +34,13 @@ class PrefixCounts(dict):
     def __init__(self, source: Encoder) -> None:
         super().__init__()
         self.encoder = source
-        self.longest = max(map(len, source.ranks))
         self.tokens = list(source.ranks)
         self.follows: dict[int, bool] = {}
-        #: For words of letters: counts and last tokens of the prefixes of b" " + word.
-        self.states: dict[bytes, tuple[list[int], list[int]]] = {b" ": ([0, 1], [-1, source.ranks[b" "]])}
+        #: Finds the tokens that end at each byte, longest first; a character stands for a byte.
+        self.endings = ahocorasick.Automaton()
+        for token, rank in source.ranks.items():
+            self.endings.add_word(token.decode("latin-1"), (rank, len(token)))
+        self.endings.make_automaton()
 
     def may_follow(self, pair: int) -> bool:
         """Whether two tokens stay as they are when their bytes are encoded together."""
@@ -48,31 +51,20 @@ class PrefixCounts(dict):
         return known
 
     def piece(self, data: bytes) -> list[int]:
-        """Token counts after each byte of one piece of the split pattern.
-
-        Starts from the longest prefix whose state is known.
-        """
-        states, ranks, follows, size = self.states, self.encoder.ranks, self.follows, len(self.tokens)
+        """Token counts after each byte of one piece of the split pattern."""
+        follows, size = self.follows, len(self.tokens)
         count, last = [0], [-1]
-        for known in range(len(data), 0, -1):
-            if (state := states.get(data[:known])) is not None:
-                count, last = state[0][:], state[1][:]
-                break
-        for end in range(len(count), len(data) + 1):
-            for start in range(max(0, end - self.longest), end):
-                token = ranks.get(data[start:end])
-                if token is None:
+        for at, (token, length) in self.endings.iter(data.decode("latin-1")):
+            if at + 1 < len(count):  # a longer token fitted
+                continue
+            start = at + 1 - length
+            if start:
+                pair = last[start] * size + token
+                fits = follows.get(pair)
+                if not (self.may_follow(pair) if fits is None else fits):
                     continue
-                if start:
-                    pair = last[start] * size + token
-                    fits = follows.get(pair)
-                    if not (self.may_follow(pair) if fits is None else fits):
-                        continue
-                count.append(count[start] + 1)
-                last.append(token)
-                break
-        if len(data) <= CACHED_LENGTH // 2 and len(states) < CACHED_PARTS // 2:
-            states[data] = count, last
+            count.append(count[start] + 1)
+            last.append(token)
         return count
 
     def prefixes(self, part: str) -> list[int]:
