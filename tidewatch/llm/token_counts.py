@@ -10,20 +10,26 @@ read from the same tables without encoding anything again.
 from __future__ import annotations
 
 import os
+import re
 from bisect import bisect_right
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import accumulate
+from itertools import accumulate, islice
 
 import ahocorasick
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tidewatch.llm.bpe import CACHED_LENGTH, CACHED_PARTS, PIECES, Encoder, encoder, parts, read_vocabulary
+from tidewatch.llm.bpe import CACHED_LENGTH, PIECES, Encoder, encoder, parts, read_vocabulary
 from tidewatch.llm.shared import read_table
 
 _PIECES = regex.compile(PIECES)
+#: The same pattern for ASCII text, several times as fast.
+_ASCII_PIECES = re.compile(PIECES.replace(r"\p{L}", "A-Za-z").replace(r"\p{N}", "0-9")
+                           .replace("?A-Za-z+", "?[A-Za-z]+").replace("?0-9+", "?[0-9]+"), re.ASCII)
+#: Most words whose counts a Python worker keeps (about 100 bytes each), and most left neighbours of a token.
+CACHED_WORDS, CACHED_PAIRS = 1_500_000, 2_000
 #: After a word of letters, each of these is a piece and a token of its own.
 _MARKS = (".", ",")
 
@@ -35,34 +41,35 @@ class PrefixCounts(dict):
         super().__init__()
         self.encoder = source
         self.tokens = list(source.ranks)
-        self.follows: dict[int, bool] = {}
+        self.pieces: dict[str, int] = {}
         #: Finds the tokens that end at each byte, longest first; a character stands for a byte.
+        #: Each comes with the tokens that it is known to follow, or not to follow.
         self.endings = ahocorasick.Automaton()
         for token, rank in source.ranks.items():
-            self.endings.add_word(token.decode("latin-1"), (rank, len(token)))
+            self.endings.add_word(token.decode("latin-1"), (rank, len(token), {}))
         self.endings.make_automaton()
 
-    def may_follow(self, pair: int) -> bool:
+    def may_follow(self, left: int, right: int) -> bool:
         """Whether two tokens stay as they are when their bytes are encoded together."""
-        left, right = divmod(pair, len(self.tokens))
-        known = self.encoder.piece_ranks(self.tokens[left] + self.tokens[right]) == [left, right]
-        if len(self.follows) < 4 * CACHED_PARTS:
-            self.follows[pair] = known
-        return known
+        return self.encoder.piece_ranks(self.tokens[left] + self.tokens[right]) == [left, right]
 
     def piece(self, data: bytes) -> list[int]:
         """Token counts after each byte of one piece of the split pattern."""
-        follows, size = self.follows, len(self.tokens)
-        count, last = [0], [-1]
-        for at, (token, length) in self.endings.iter(data.decode("latin-1")):
-            if at + 1 < len(count):  # a longer token fitted
+        count, last, done = [0], [-1], 0
+        for at, (token, length, follows) in self.endings.iter(data.decode("latin-1")):
+            if at < done:  # a longer token fitted
                 continue
             start = at + 1 - length
             if start:
-                pair = last[start] * size + token
-                fits = follows.get(pair)
-                if not (self.may_follow(pair) if fits is None else fits):
+                left = last[start]
+                fits = follows.get(left)
+                if fits is None:
+                    fits = self.may_follow(left, token)
+                    if len(follows) < CACHED_PAIRS:
+                        follows[left] = fits
+                if not fits:
                     continue
+            done = at + 1
             count.append(count[start] + 1)
             last.append(token)
         return count
@@ -81,14 +88,25 @@ class PrefixCounts(dict):
                 done = counts[-1]
         return counts
 
+    def whole_piece(self, piece: str) -> int:
+        """Tokens of one piece of the split pattern; pieces other than words are few and short."""
+        out = self.pieces.get(piece)
+        if out is None:
+            out = self.piece(piece.encode())[-1]
+            if len(piece) <= CACHED_LENGTH and len(self.pieces) < CACHED_WORDS // 4:
+                self.pieces[piece] = out
+        return out
+
     def __missing__(self, word: str) -> int:
         if word.isalpha():
             out = self.piece((" " + word).encode())[-1]
         elif word[-1:] in _MARKS and word[:-1].isalpha():
             return self[word[:-1]] + 1
         else:
-            out = self.prefixes(" " + word)[-1]
-        if len(word) <= CACHED_LENGTH and len(self) < CACHED_PARTS:
+            first, *others = (_ASCII_PIECES if word.isascii() else _PIECES).findall(" " + word)
+            out = self[first[1:]] if first[1:].isalpha() else self.whole_piece(first)
+            out += sum(map(self.whole_piece, others))
+        if len(word) <= CACHED_LENGTH and len(self) < CACHED_WORDS:
             self[word] = out
         return out
 
@@ -105,7 +123,8 @@ class PrefixCounts(dict):
             here = sum(ends)
             if not cut and total + here > budget:
                 cut = True
-                done = list(accumulate(ends, initial=total))
+                # Every part but an empty first one has a token, so the cut is among the first of them.
+                done = list(accumulate(islice(ends, budget - total + 2), initial=total))
                 k = bisect_right(done, budget) - 1
                 whole = [*full, *(" " + w for w in words[:k + 1 - len(full)])] if k >= len(full) else full
                 inside = [0] if token is not None else self.prefixes(whole[k])
