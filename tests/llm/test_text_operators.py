@@ -174,3 +174,12 @@ def test_topics_that_suit_a_text_make_it_likelier(spark):
     docs = spark.createDataFrame(rows + [(98, "keel moor tide keel", None), (99, None, "c")], "doc_id long, text string, lang string")
     alone, mixed = ({r.doc_id: r.score for r in context_tree.score_texts(docs, training="_key < 40", topic=t).collect()} for t in (None, "lang"))
     assert len(mixed) == 42 and mixed[98] > alone[98] + 0.2
+
+
+def test_near_copies_count_once_when_learning_toxic_words(spark):
+    pick = random.Random(8)
+    text = [pick.choice(["tide", "harbour", "keel", "moor", "sail"]) + str(i) for i in range(200)]
+    near = [" ".join([*text[:i], "other", *text[i + 1:]]) for i in range(0, 200, 10)]
+    rows = [(1, 10 + i, t) for i, t in enumerate(near)] + [(0, 50, near[0]), (1, 60, "a text of its own"), (1, 61, None), (0, None, "x")]
+    kept = toxicity.without_copies(spark.createDataFrame(rows, "_label int, _id long, _text string"))
+    assert {(r._label, r._id) for r in kept.collect()} == {(1, 10), (0, 50), (1, 60), (1, 61), (0, None)}
