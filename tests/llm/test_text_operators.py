@@ -103,6 +103,17 @@ def test_passages_are_cut_from_all_but_the_first(spark):
     assert all(passage not in found[i] and len(found[i]) < len(rows[i][1]) for i in range(1, 6))
 
 
+def test_repeated_passages_go_whole(spark):
+    pick = random.Random(11)
+    word = lambda: "".join(pick.choice(["ca", "mi", "no", "ver", "de", "los", "net"]) for _ in range(3))
+    text = lambda n: " ".join(word() + pick.choice([""] * 9 + [","]) for _ in range(n))
+    passages = [text(55) for _ in range(60)]
+    rows = [(i + 100 * copy, text(40), p, text(40)) for copy in range(2) for i, p in enumerate(passages)]
+    docs = spark.createDataFrame([(i, f"{a} {i} {p} {i} {b}") for i, a, p, b in rows], "doc_id long, text string")
+    found = dict(line_dedup.drop_repeated_passages(docs).collect())
+    assert all(found[i] == (f"{a} {i} {i} {b}" if i >= 100 else f"{a} {i} {p} {i} {b}") for i, a, p, b in rows)
+
+
 def test_benchmark_passages_with_substitutions(spark):
     item = "the quick brown fox jumps over the lazy dog while seven grey geese watch from a wooden fence near town"
     words = item.split()
