@@ -2,6 +2,7 @@
 
 import os
 import random
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -124,6 +125,23 @@ def test_benchmark_passages_with_substitutions(spark):
     assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(1, 5), (2, 5)]
 
 
+def test_seeds_fit_whichever_words_are_changed():
+    def hit(length, changed):
+        words = np.arange(1, length + 1, dtype=np.uint32)
+        other = np.where(np.isin(np.arange(length), changed), words + 1000, words).astype(np.uint32)
+        return any((decontamination.seeds(words, m) == decontamination.seeds(other, m)).any() for m in decontamination.masks_for(length))
+
+    assert all(hit(13, pair) for pair in combinations(range(13), 2))
+    assert all(hit(40, range(start, 40, 5)) for start in range(5))
+    assert all(hit(n, [i]) for n in range(5, 13) for i in range(n)) and all(hit(n, pair) for n in (10, 11, 12) for pair in combinations(range(n), 2))
+
+
+def test_short_items_with_a_changed_word(spark):
+    docs = spark.createDataFrame([(1, "so one two six four five it is"), (2, "one two six seven five")], "doc_id long, text string")
+    found = decontamination.find_overlaps(docs, spark.createDataFrame([(5, "one two three four five")], "item_id long, text string"))
+    assert [(r.doc_id, r.first_word, r.last_word, r.matching_words) for r in found.collect()] == [(1, 1, 5, 4)]
+
+
 @pytest.mark.parametrize("written", ["1d10t", "i d i o t", "iiidiooot", "i.d.i.o.t"])  # made-up disguises for the test
 def test_disguised_words_are_restored(written):
     text = "  idiot "

@@ -8,8 +8,10 @@ verified word by word around it.
 
 from __future__ import annotations
 
+import math
 import string
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -18,8 +20,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tidewatch.llm.shared import read_table, stored
 
-#: Words chosen (1) and ignored (0) by each seed.
-MASKS = ("111011011", "110110111", "101111101")
+#: Words chosen (1) and ignored (0) by each seed. One of them fits whichever words of a window are changed, if enough agree.
+MASKS = ("111011011", "110110111", "101111101", "110101111", "111001111", "11101111")
 #: Words compared around a hit and the share of them that must agree.
 WINDOW, AGREEMENT = 13, 0.8
 #: Documents whose words are held in memory at a time.
@@ -52,8 +54,11 @@ def seeds(hashes: np.ndarray, mask: str) -> np.ndarray:
 
 
 def masks_for(length: int) -> list[str]:
-    """The masks that a text of so many words can hold; short texts are hashed whole."""
-    return [m for m in MASKS if len(m) <= length] or ["1" * length] * bool(length)
+    """The masks for a text of so many words; one shorter than a window gets a mask for each way to change as many words as may differ."""
+    if length >= WINDOW or not length:
+        return list(MASKS) if length else []
+    changed = combinations(range(length), length - math.ceil(AGREEMENT * length))
+    return ["".join("01"[i not in c] for i in range(length)) for c in changed]
 
 
 def benchmark_seeds(items: DataFrame, key: str, text: str) -> DataFrame:
@@ -79,7 +84,7 @@ def benchmark_seeds(items: DataFrame, key: str, text: str) -> DataFrame:
 
 def suspect_regions(docs: DataFrame, bitmap: np.ndarray, short: list[int], key: str, text: str) -> DataFrame:
     """Stretches of documents whose seeds the benchmark may have, with a window's width of words on both sides."""
-    masks = [*MASKS, *("1" * n for n in short)]
+    masks = [*MASKS, *(m for n in short for m in masks_for(n))]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (b.slice(i, DOCUMENTS) for b in batches for i in range(0, len(b), DOCUMENTS)):
@@ -140,7 +145,7 @@ def find_overlaps(docs: DataFrame, items: DataFrame, key: str = "doc_id", text:
     slots = known.select(F.expr(f"cast(seed & {SLOTS - 1} as int)").alias("slot")).distinct().toPandas()["slot"].to_numpy(np.int64)
     bits = np.zeros(SLOTS, dtype=np.uint8)
     bits[slots] = 1
-    short = [r[0] for r in known.select((F.length("words") / 4).cast("int").alias("n")).where(F.col("n") < SPAN).distinct().collect()]
+    short = [r[0] for r in known.select((F.length("words") / 4).cast("int").alias("n")).where(F.col("n") < WINDOW).distinct().collect()]
     regions = stored(suspect_regions(docs, np.packbits(bits, bitorder="little"), sorted(short), key, text), "suspect-regions")
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
