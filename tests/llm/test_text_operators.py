@@ -150,6 +150,13 @@ def test_disguised_words_are_restored(written):
     assert weights.score(f"well {written} then") > 0.8 > 0.3 > weights.score("a clean text, 100 % of it")
 
 
+@pytest.mark.parametrize("written", ["such a i d i o t man", "i d i o t d o l t", "a d o l t", "d u d"])  # made-up disguises for the test
+def test_words_set_apart_beside_other_letters(written):
+    letters = {f"  {w} "[i:i + 3]: -1.0 for w in ("idiot", "dolt", "dud", "a") for i in range(len(w) + 1)} | {"": -9.0}
+    weights = toxicity.WordWeights(toxicity.ToxicityModel({"idiot ": 0.5, "dolt ": 0.5, "dud ": 0.5}, letters, 0.1))
+    assert weights.score(written) > (0.7 if written.startswith("i") else 0.5) > 0.3 > weights.score("plan a b c of it")
+
+
 def test_main_text_of_marked_and_unmarked_pages():
     weights = {n: -2.0 for n in main_text.ASIDE} | {n: 2.0 for n in main_text.CONTENT}
     page = ("<title>T</title><nav><a>Home</a></nav><{0}><h1>Head&amp;line</h1><p>One <b>two</b>\n three<br>four.<p>Five six."
