@@ -9,11 +9,15 @@ for every call and live under ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidewatch.session import new_work_dir
+from tidewatch.sources import tables as tb
 from tidewatch.sources.topics import table_stream
 from tidewatch.streaming import auctions as sau
+from tidewatch.streaming import map_job
 from tidewatch.streaming import topic_jobs as tj
+from tidewatch.streaming import topic_windows as tw
 from tidewatch.streaming.runner import run_to_end
 
 
@@ -48,3 +52,24 @@ def auction_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
     work = new_work_dir(spark, "auction-ingest")
     run_to_end(sau.start_ingest(table_stream(spark, folder, "auction_events"), work))
     return sau.read_catalogue(spark, work)
+
+
+def start_window_job(topic: DataFrame, params: DataFrame, windows: DataFrame, work: str) -> list:
+    """Start all parts of the window job over an input topic: the windows, the state of the
+    depth - 1 maps before them (keys in shuffle mode, slots in forward mode) and the quarantine."""
+    maps = params.where(F.col("depth") > 1).withColumn("depth", F.col("depth") - 1)
+    return [tw.start_topic_windows(topic, windows, work),
+            map_job.start_state_query(topic, maps.where("shuffle"), f"{work}/keys"),
+            map_job.start_state_query(topic, maps.where("not shuffle"), f"{work}/slots", forward=True),
+            map_job.start_quarantine_query(topic, work)]
+
+
+def topic_window_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole window job from input topic to output topic, for every run in its own time notion."""
+    work = new_work_dir(spark, "topic-windows")
+    params = tb.run_params(spark, folder)
+    windows = tw.topic_window_params(params, tb.read_table(spark, folder, "input_log"))
+    for query in start_window_job(table_stream(spark, folder, "input_log"), params, windows, work):
+        run_to_end(query)
+    tw.close_topic(spark, windows, work)
+    return tw.read_topic_windows(spark, work)

@@ -60,7 +60,7 @@ def run_params(spark: SparkSession, folder: str) -> DataFrame:
     r = runs(spark, folder)
     n = F.coalesce(F.col("keys_per_partition"), F.lit(DEFAULT_KEYS_PER_PARTITION)).cast("long")
     return r.select(
-        "run_id", "operator", "depth", "parallelism", "transactional",
+        "run_id", "operator", "depth", "parallelism", "transactional", "time_notion",
         "access_state", "state_size_bytes", "target_throughput", "config",
         "checkpoint_interval_ms",
         F.coalesce(F.col("shuffle"), F.lit(True)).alias("shuffle"),

@@ -98,6 +98,14 @@ def stage_slot_updates(inputs: DataFrame, params: DataFrame,
         F.count(F.lit(1)).alias("rows"), F.sum(refresh.cast("long")).alias("refreshes"))
 
 
+def start_quarantine_query(inputs: DataFrame, work: str, available_now: bool = True) -> StreamingQuery:
+    """Set malformed values aside with their reason, in ``work/quarantine``."""
+    bad = decoded(inputs).where(F.col("rec.reason").isNotNull()).select(
+        "run_id", "partition", "offset", F.col("rec.reason").alias("reason"), F.col("value").cast("string").alias("value_text"))
+    return start_batches(bad, lambda batch, batch_id: sinks.write_batch(batch, f"{work}/quarantine", batch_id),
+                         f"{work}/checkpoints/quarantine", available_now=available_now)
+
+
 def start_state_query(inputs: DataFrame, params: DataFrame, work: str,
                       available_now: bool = True, forward: bool = False) -> StreamingQuery:
     """Start the state query; each batch's updated keys (or slots, in forward
