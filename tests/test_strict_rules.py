@@ -4,8 +4,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidewatch.functions.codec import decode_input, parse_output
+from tidewatch.operators.auctions import local_item_suggestion
 from tidewatch.operators.delivery import delivery_audit
 from tidewatch.operators.percentiles import exact_percentiles
+from tidewatch.plans.telemetry import kill_target_check
 from tidewatch.sinks.topics import exactly_once_sink, read_committed
 from tidewatch.sources.topics import table_stream
 
@@ -19,6 +21,7 @@ def test_tokens_end_where_their_digits_end(spark, value, reason):
 @pytest.mark.parametrize("value, good", [
     ('{"inputTS":1,"data":2,"key":3}', True), (' {"inputTS":"1", "data":2, "key":3, "more":{"a":[1]}} ', True),
     ("{'inputTS':1,'data':2,'key':3}", False), ('{"inputTS":1,"data":2,"key":3} x', False),
+    ('{"inputTS":1,"data":2,"key":3}] junk', False), ('{"inputTS":1,"data":2,"key":3}, 5', False), ('{"inputTS":1,"data":2,"key":3},"end":1', False),
     ('{"inputTS":1,"data":2,"key":3},{"inputTS":1,"data":2,"key":3}', False), ("[]", False), ("", False), ("7", False)])
 def test_output_values_are_one_json_object(spark, value, good):
     row = spark.createDataFrame([(bytearray(value.encode()),)], "value binary").select(parse_output(F.col("value")).alias("r")).first()
@@ -61,3 +64,18 @@ def test_streams_read_tables_of_one_or_many_files(spark, tmp_path, files):
              .option("path", f"{tmp_path}/out").option("checkpointLocation", f"{tmp_path}/progress").trigger(availableNow=True).start())
     query.awaitTermination()
     assert sorted(r.id for r in spark.read.parquet(f"{tmp_path}/out").collect()) == list(range(100))
+
+
+def test_an_auction_is_its_first_event_whatever_its_category(spark):
+    # made-up events: auction 1 was first listed in another category
+    people = spark.createDataFrame([(1, 7, "Ann", "Bend", "OR")], "event_id long, id long, name string, city string, state string")
+    auctions = spark.createDataFrame([(2, 1, 7, 5), (3, 1, 7, 10), (4, 2, 7, 10), (5, None, 7, 10)], "event_id long, id long, seller long, category int")
+    assert {r.auction_id for r in local_item_suggestion(people, auctions).collect()} == {2, None}
+
+
+def test_kills_are_timed_from_the_listing_even_if_it_has_no_tasks(spark, tmp_path):
+    polls = [(1, 0, 500, '{"jid":"j","state":"RUNNING","vertices":[]}'), (2, 0, 100, None), (2, 1, 900, None)]
+    spark.createDataFrame(polls, "run_id long, seq int, ts long, body string").write.parquet(f"{tmp_path}/job_polls.parquet")
+    kills = [(1, "w1", 0, 0, 2500), (2, "w2", 0, 0, 2500)]
+    spark.createDataFrame(kills, "run_id long, host string, depth int, subtask int, kill_ts long").write.parquet(f"{tmp_path}/kills.parquet")
+    assert {r.run_id: (r.matches, r.kill_offset_ms) for r in kill_target_check(spark, str(tmp_path)).collect()} == {1: (False, 2000), 2: (False, None)}

@@ -67,10 +67,10 @@ def _plain_fold(ts_list, key, k):
     return surv_pos, out
 
 
-def _fold_in_spark(spark, sequences):
+def _fold_in_spark(spark, sequences, **options):
     rows = [(g, i, ts, i * 10 + g, 7) for g, seq in enumerate(sequences) for i, ts in enumerate(seq)]
     df = spark.createDataFrame(rows, "g long, seq long, input_ts long, data long, key long")
-    folded = win.fold_latest_exact(df, ["g", "key"])
+    folded = win.fold_latest_exact(df, ["g", "key"], **options)
     out = folded.select("g", "winner_pos", rekey_times(F.col("key"), F.col("rekeys"), 1000).alias("k"))
     return {r.g: (r.winner_pos, r.k) for r in out.collect()}
 
@@ -91,6 +91,14 @@ def test_reduce_equals_plain_fold(spark):
         assert got[i] == _plain_fold(s, 7, 1000), s
 
 
+@pytest.mark.parametrize("block", [1, 2, 3, 7])
+def test_reduce_does_not_depend_on_its_blocks(spark, block):
+    pick = random.Random(block)
+    seqs = [[pick.randrange(6) for _ in range(pick.randint(1, 30))] for _ in range(60)]
+    got = _fold_in_spark(spark, seqs, block=block)
+    assert [got[i] for i in range(len(seqs))] == [_plain_fold(s, 7, 1000) for s in seqs]
+
+
 def test_window_assignment(spark):
     df = spark.createDataFrame([(1050,)], "input_ts long")
     starts = sorted(r[0] for r in win.explode_windows(df, "input_ts", 1000, 100).select("window_start").collect())

@@ -85,26 +85,31 @@ def strict_records(decoded: DataFrame, rec: str = "rec") -> DataFrame:
     return decoded.where(check)
 
 
+#: Follows the value when it is parsed, and is found again only if the value ended where it should.
+_END = 7_000_000_019
+
+
 def output_json(value: Column) -> Column:
-    """The output-topic value parsed as JSON (null when it is not one object).
+    """The output-topic value parsed as JSON: an array of it and an end mark.
 
-    It is parsed as the only element of an array: a parser stops at the end of a
-    lone object and would overlook text after it.
+    A parser stops at the end of a lone value and would overlook text after it. With
+    such text, the array has another length or the mark isn't its second element.
     """
-    parsed = F.from_json(F.concat(F.lit("["), value.cast("string"), F.lit("]")),
-                         f"array<struct<{OUTPUT_JSON_FIELDS}>>", {"allowSingleQuotes": "false"})
-    return F.when(F.size(parsed) == 1, F.get(parsed, 0))
+    text = F.concat(F.lit("["), value.cast("string"), F.lit(f', {{"data": {_END}}}]'))
+    return F.from_json(text, f"array<struct<{OUTPUT_JSON_FIELDS}>>", {"allowSingleQuotes": "false"})
 
 
-def output_record(j: Column) -> Column:
+def output_record(parsed: Column) -> Column:
     """``struct(input_ts, data, key)`` from :func:`output_json`, or null.
 
     ``inputTS``, ``data`` and ``key`` must be JSON integers fitting 64 bits;
     ``inputTS`` may also be a string of decimal digits with an optional minus,
     as some writers quote it. White space between tokens is accepted.
     """
+    j = F.get(parsed, 0)
     input_ts = _int_token(j["inputTS"], _SIGNED_INT)
-    ok = input_ts.isNotNull() & j["data"].isNotNull() & j["key"].isNotNull()
+    ok = ((F.size(parsed) == 2) & (F.get(parsed, 1)["data"] == _END)
+          & input_ts.isNotNull() & j["data"].isNotNull() & j["key"].isNotNull())
     return F.when(ok, F.struct(input_ts.alias("input_ts"), j["data"].alias("data"),
                                j["key"].alias("key")))
 

@@ -57,13 +57,14 @@ def local_item_suggestion(person: DataFrame, auction: DataFrame,
                           category: int = LOCAL_CATEGORY) -> DataFrame:
     """Auctions of ``category`` whose seller lives in one of ``states``.
 
-    A person id's record is its earliest event; state is compared as stored.
+    The record of a person's or an auction's id is its earliest event, whatever
+    later ones say; state is compared as stored.
     """
     people = (person.groupBy("id").agg(F.min(F.struct("event_id", "name", "city", "state")).alias("_p"))
               .select(F.col("id").alias("seller"), "_p.name", "_p.city", "_p.state")
               .where(F.col("state").isin(*states)))
-    a = (auction.where(F.col("category") == category)
-         .groupBy("id").agg(F.min(F.struct("event_id", "seller")).alias("_a"))
+    a = (auction.groupBy("id").agg(F.min(F.struct("event_id", "category", "seller")).alias("_a"))
+         .where(F.col("_a.category") == category)
          .select(F.col("id").alias("auction_id"), F.col("_a.seller").alias("seller")))
     return a.join(people, "seller").select("auction_id", "seller", "name", "city", "state")
 

@@ -29,7 +29,8 @@ def _block(order: str, block: int):
 
 
 def with_prior_max(df: DataFrame, by: Sequence[str], order: str, value: str,
-                   out: str, block: int = DEFAULT_BLOCK, dedupe: bool = False) -> DataFrame:
+                   out: str, block: int = DEFAULT_BLOCK, dedupe: bool = False,
+                   keep_block: bool = False) -> DataFrame:
     """Add ``out``: the greatest ``value`` among rows of the same ``by`` group
     whose ``order`` is smaller (null for the first row).
 
@@ -38,6 +39,9 @@ def with_prior_max(df: DataFrame, by: Sequence[str], order: str, value: str,
     the same (group, block) partitioning the scan needs, so the rows are
     shuffled once for both. Copies never change a maximum, so block summaries
     are taken before removing them.
+
+    ``keep_block`` keeps ``_scan_block``, which the result is partitioned by together
+    with ``by``, for a reduction that needs no further shuffle.
     """
     by = list(by)
     blk = "_scan_block"
@@ -50,7 +54,7 @@ def with_prior_max(df: DataFrame, by: Sequence[str], order: str, value: str,
     inside = Window.partitionBy(*by, blk).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     return (d.join(summary, by + [blk], "left")
             .withColumn(out, F.greatest(F.col("_before_block"), F.max(value).over(inside)))
-            .drop(blk, "_before_block"))
+            .drop("_before_block", *([] if keep_block else [blk])))
 
 
 def with_row_index(df: DataFrame, by: Sequence[str], order: Sequence[str] | str,

@@ -86,14 +86,19 @@ def job_state(body):
     return F.from_json(body, JOB_SCHEMA)["state"]
 
 
+def first_listing(job_polls: DataFrame) -> DataFrame:
+    """Each run's first non-empty job listing: ``listing_ts`` and ``body``."""
+    first = (job_polls.where(F.col("body").isNotNull()).groupBy("run_id")
+             .agg(F.min(F.struct("seq", "ts", "body")).alias("_p")))
+    return first.select("run_id", F.col("_p.ts").alias("listing_ts"), "_p.body")
+
+
 def task_placement(job_polls: DataFrame) -> DataFrame:
     """One row per task of the first non-empty job listing of each run:
     depth (vertex position), subtask, vertex, host without port, and the
     flat position ``depth * p + subtask``."""
-    first = (job_polls.where(F.col("body").isNotNull()).groupBy("run_id")
-             .agg(F.min(F.struct("seq", "ts", "body")).alias("_p")))
-    job = first.select("run_id", F.col("_p.ts").alias("listing_ts"),
-                       F.from_json(F.col("_p.body"), JOB_SCHEMA).alias("_j"))
+    job = first_listing(job_polls).select("run_id", "listing_ts",
+                                          F.from_json("body", JOB_SCHEMA).alias("_j"))
     v = job.select("run_id", "listing_ts",
                    F.size(F.get(F.col("_j.vertices"), 0)["taskmanagers"]).alias("_p"),
                    F.posexplode("_j.vertices").alias("depth", "_v"))

@@ -14,12 +14,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewatch.functions.codec import floor_div
 from tidewatch.functions.keys import rekey
-from tidewatch.operators.scan import with_prior_max
+from tidewatch.operators.scan import DEFAULT_BLOCK, with_prior_max
 
 
 def _col(c) -> Column:
@@ -109,25 +109,40 @@ def latest_record() -> list[Column]:
             F.max(F.struct("input_ts", "seq", "data", "key")).alias("_survivor")]
 
 
-def latest_per_window(df: DataFrame, by: Sequence[str], group_key: str | None) -> DataFrame:
-    """Reduce rows already exploded to windows: per ``by`` group (which must
-    include ``key_space``), the latest record with ``n`` rows; the survivor is
-    rekeyed once when ``n > 1``.
+def latest_per_pane(df: DataFrame, by: Sequence[str], ts: str, size, slide, closed_before: str) -> DataFrame:
+    """Reduce rows that share a group and a range of windows before any row is copied into its windows.
 
+    ``first`` and ``last`` are the range's window indexes; windows that had ended when a row arrived are
+    left out of it (see :func:`explode_windows`). With the columns that ``df`` is partitioned by among
+    ``by``, this moves no rows.
+    """
+    lo, hi = window_index_range(F.col(ts), size, slide)
+    first_open = floor_div(F.col(closed_before) - _col(size), _col(slide)) + 1
+    d = df.withColumn("first", F.greatest(lo, F.coalesce(first_open, lo))).withColumn("last", hi)
+    return d.where(F.col("first") <= F.col("last")).groupBy(*by, "first", "last").agg(*latest_record())
+
+
+def latest_per_window(panes: DataFrame, by: Sequence[str], slide: str, group_key: str | None) -> DataFrame:
+    """The latest record of each window with its ``n`` rows, from the panes of
+    :func:`latest_per_pane`; the survivor is rekeyed once when ``n > 1``.
+
+    ``by`` names the group within a window and must include ``key_space`` and ``slide``.
     ``group_key`` names the grouping key whose value seeds the output key
     (keyed windows); when None the survivor's own ``key`` is used (global
     windows).
     """
-    agg = df.groupBy(*by).agg(*latest_record())
+    agg = (panes.withColumn("_k", F.explode(F.sequence("first", "last"))).groupBy(*by, "_k")
+           .agg(F.sum("n").alias("n"), F.max("_survivor").alias("_survivor")))
     base = F.col(group_key) if group_key else F.col("_survivor.key")
     key = F.when(F.col("n") == 1, base).otherwise(rekey(base, F.col("key_space")))
     s = F.col("_survivor")
-    cols = [F.col(c) for c in by if c != "key_space"]
-    return agg.select(*cols, s["input_ts"].alias("input_ts"), s["data"].alias("data"),
-                      key.alias("key"), F.col("n"))
+    cols = [F.col(c) for c in by if c not in ("key_space", slide)]
+    return agg.select(*cols, (F.col("_k") * F.col(slide)).alias("window_start"), s["input_ts"].alias("input_ts"),
+                      s["data"].alias("data"), key.alias("key"), F.col("n"))
 
 
-def fold_latest_exact(df: DataFrame, by: Sequence[str]) -> DataFrame:
+def fold_latest_exact(df: DataFrame, by: Sequence[str], block: int = DEFAULT_BLOCK,
+                      dedupe: bool = False) -> DataFrame:
     """The reduce folded in arrival order over whole groups.
 
     Per ``by`` group: ``n``, the survivor (greatest ``input_ts``, ties to the
@@ -135,18 +150,22 @@ def fold_latest_exact(df: DataFrame, by: Sequence[str]) -> DataFrame:
     left fold rekeys the survivor on every merge after it first wins, which is
     ``n - max(winner_pos, 2) + 1`` times.
 
-    The winners come from an aggregation with map-side partial combining. Their arrival
-    positions need a join on the key, which handles all records of a key in one task unless the
-    winners are few enough to be broadcast.
+    Each block of ``block`` arrivals is summed up as its row count, its winner and the winner's position.
+    Such summaries merge in order: the later winner wins ties, and its position counts the rows
+    of the blocks before. A group with most rows is thus reduced by as many tasks as it has blocks. With
+    ``dedupe``, rows equal in ``by`` and ``seq`` must be exact copies and count once.
     """
     by = list(by)
-    agg = df.groupBy(*by).agg(F.count(F.lit(1)).alias("n"),
-                              F.max(F.struct("input_ts", "seq", "data")).alias("_s"))
-    agg = agg.select(*by, "n", F.col("_s.input_ts").alias("input_ts"),
-                     F.col("_s.seq").alias("seq"), F.col("_s.data").alias("data"))
-    before = (df.select(*by, F.col("seq").alias("_seq"))
-                .join(agg.select(*by, F.col("seq").alias("_win_seq")), by)
-                .where(F.col("_seq") <= F.col("_win_seq"))
-                .groupBy(*by).agg(F.count(F.lit(1)).alias("winner_pos")))
-    return (agg.join(before, by)
-               .withColumn("rekeys", F.col("n") - F.greatest(F.col("winner_pos"), F.lit(2)) + 1))
+    blk = [*by, "_block"]
+    d = df.select(*by, "seq", "input_ts", "data", F.floor(F.col("seq") / F.lit(block)).cast("long").alias("_block"))
+    if dedupe:
+        d = d.repartition(*blk).dropDuplicates([*blk, "seq"])
+    in_block = Window.partitionBy(*blk).orderBy("seq")
+    winner = F.max(F.struct("input_ts", "seq", "data", "_pos")).alias("_winner")
+    summaries = (d.withColumn("_pos", F.row_number().over(in_block)).groupBy(*blk)
+                 .agg(F.count(F.lit(1)).alias("_rows"), winner))
+    before = Window.partitionBy(*by).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    moved = summaries.withColumn("_pos", F.col("_winner._pos") + F.coalesce(F.sum("_rows").over(before), F.lit(0)))
+    merged = moved.groupBy(*by).agg(F.sum("_rows").alias("n"), F.max(F.struct("_winner.input_ts", "_winner.seq", "_winner.data", "_pos")).alias("_w"))
+    return (merged.select(*by, "n", "_w.input_ts", "_w.seq", "_w.data", F.col("_w._pos").alias("winner_pos"))
+            .withColumn("rekeys", F.col("n") - F.greatest(F.col("winner_pos"), F.lit(2)) + 1))

@@ -130,11 +130,16 @@ def keyed_window_records(msgs: DataFrame) -> DataFrame:
     d = msgs.withColumn("group_key", F.when(F.col("depth") <= 1, F.col("key"))
                         .otherwise(apply_coefficients(F.col("key"), F.col("_group_coeffs"),
                                                       F.col("key_space"))))
-    d = with_prior_max(d, ["run_id"], "seq", "input_ts", "_closed_before", dedupe=True)
-    d = win.explode_windows(d, "input_ts", F.col("window_size_ms"), F.col("window_slide_ms"),
-                            closed_before="_closed_before")
-    return win.latest_per_window(d, ["run_id", "window_start", "group_key", "key_space"],
-                                 "group_key").select(*WINDOW_COLUMNS)
+    return _windows(d, ["run_id", "group_key"], "group_key").select(*WINDOW_COLUMNS)
+
+
+def _windows(msgs: DataFrame, by: list[str], group_key: str | None) -> DataFrame:
+    """Latest record per window, reduced to panes within the blocks of the arrival scan first."""
+    d = with_prior_max(msgs, ["run_id"], "seq", "input_ts", "_closed_before", dedupe=True, keep_block=True)
+    group = [*by, "key_space", "window_slide_ms"]
+    panes = win.latest_per_pane(d, [*group, "_scan_block"], "input_ts", F.col("window_size_ms"),
+                                F.col("window_slide_ms"), "_closed_before")
+    return win.latest_per_window(panes, group, "window_slide_ms", group_key)
 
 
 def keyed_window_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -146,10 +151,7 @@ def global_window_records(msgs: DataFrame) -> DataFrame:
     """Latest record per run and sliding window across all keys (forward
     mode: stages leave the key unchanged). Late rows and copies as in
     :func:`keyed_window_records`."""
-    d = with_prior_max(msgs, ["run_id"], "seq", "input_ts", "_closed_before", dedupe=True)
-    d = win.explode_windows(d, "input_ts", F.col("window_size_ms"), F.col("window_slide_ms"),
-                            closed_before="_closed_before")
-    return win.latest_per_window(d, ["run_id", "window_start", "key_space"], None).select(
+    return _windows(msgs, ["run_id"], None).select(
         "run_id", "window_start", "input_ts", "data", "key", "n")
 
 
@@ -163,7 +165,7 @@ def latest_reduce_exact(spark: SparkSession, folder: str) -> DataFrame:
     """Per run and key, the survivor of the reduce folded over the whole run in
     arrival order, rekeyed exactly as often as the fold does."""
     params = tb.run_params(spark, folder).select("run_id", "key_space")
-    folded = win.fold_latest_exact(tb.messages(spark, folder), ["run_id", "key"])
+    folded = win.fold_latest_exact(tb.raw_messages(spark, folder), ["run_id", "key"], dedupe=True)
     return (folded.join(params, "run_id")
             .withColumn("out_key", rekey_times(F.col("key"), F.col("rekeys"), F.col("key_space")))
             .select("run_id", "key", "input_ts", "data", "seq", "n", "rekeys", "out_key"))

@@ -80,8 +80,9 @@ def task_placement(spark: SparkSession, folder: str) -> DataFrame:
 
 def kill_target_check(spark: SparkSession, folder: str) -> DataFrame:
     """Did each killed host run the task at the logged depth and subtask?"""
-    placed = tm.task_placement(_job_polls(spark, folder))
-    listing = placed.select("run_id", "listing_ts").distinct()
+    polls = _job_polls(spark, folder)
+    placed = tm.task_placement(polls)
+    listing = tm.first_listing(polls).select("run_id", "listing_ts")
     kills = tb.read_table(spark, folder, "kills")
     d = (kills.join(placed.select("run_id", "depth", "subtask", F.col("host").alias("placed_host")),
                     ["run_id", "depth", "subtask"], "left")

@@ -80,6 +80,8 @@ def flush_dedup(spark: SparkSession, work: str) -> None:
     if run_max is None:
         return
     last = run_max.agg(F.max("batch_id")).first()[0]
+    if last is None:
+        return
     spark.read.parquet(sinks.batch_path(f"{work}/state/copies", last)).write.mode(
         "overwrite").parquet(f"{work}/flushed")
 

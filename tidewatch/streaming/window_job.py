@@ -125,6 +125,8 @@ def flush(spark: SparkSession, work: str, keyed: bool = True) -> None:
     if run_max is None:
         return
     last = run_max.agg(F.max("batch_id")).first()[0]
+    if last is None:
+        return
     open_windows = spark.read.parquet(sinks.batch_path(f"{work}/state/open", last))
     open_windows.select(*_keys(keyed), "n", "_survivor").transform(
         lambda d: _finalise(d, keyed)).write.mode("overwrite").parquet(f"{work}/flushed")
