@@ -9,7 +9,8 @@ import os
 import duckdb
 
 TABLES = ["runs", "messages", "input_log", "output_log", "batch_commits", "offset_polls",
-          "metric_polls", "kills", "worker_polls", "job_polls", "log_lines", "auction_events"]
+          "metric_polls", "kills", "worker_polls", "job_polls", "log_lines", "auction_events",
+          "generator_trials", "generator_log"]
 
 
 def data_dir() -> str:

@@ -176,3 +176,19 @@ def steady_state(series: DataFrame, by: Sequence[str], order: Sequence[str], val
     mean = F.expr("_sum div rows_used")  # integer division truncates toward zero
     return agg.select(*by, "rows_used",
                       F.when(F.col("rows_used") > 0, mean).cast("long").alias(out))
+
+
+def split_at_source(rows: DataFrame, source_ts) -> DataFrame:
+    """Latency columns of output rows whose record was appended to the input topic at ``source_ts``."""
+    return rows.select("run_id", "partition", "offset", "data", "input_ts", source_ts.alias("source_ts"), "output_ts",
+                       (source_ts - F.col("input_ts")).alias("producer_ms"), (F.col("output_ts") - source_ts).alias("transit_ms"))
+
+
+def transit_latency(outputs: DataFrame, inputs: DataFrame) -> DataFrame:
+    """Latency of each parsed output row, split where its record entered the input topic.
+
+    Of several input rows with the same id, the first to be appended is the source. Output rows without a
+    source are kept with nulls.
+    """
+    sources = inputs.groupBy("run_id", "data").agg(F.min("timestamp").alias("_appended"))
+    return split_at_source(outputs.join(sources, ["run_id", "data"], "left"), epoch_millis(F.col("_appended")))

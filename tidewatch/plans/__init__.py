@@ -12,13 +12,15 @@ from importlib import resources
 
 
 def _fragment(name: str) -> str:
-    return resources.files(__package__).joinpath("sql", f"_{name}.sql").read_text().strip()
+    folder = resources.files(__package__).joinpath("sql")
+    piece = folder.joinpath(f"_{name}.sql")
+    return (piece if piece.is_file() else folder.joinpath(f"{name}.sql")).read_text().strip()
 
 
 def reference_sql(name: str) -> str:
     """SQL text stating what the plan ``name`` returns, over views named after the tables.
 
-    ``{{piece}}`` in a file stands for the shared query ``sql/_piece.sql``.
+    ``{{piece}}`` in a file stands for the shared query ``sql/_piece.sql``, or that of the plan ``piece``.
     """
     text = resources.files(__package__).joinpath("sql", f"{name}.sql").read_text()
     for _ in range(5):

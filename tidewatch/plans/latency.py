@@ -9,6 +9,7 @@ from tidewatch.functions.codec import epoch_millis, floor_div
 from tidewatch.operators import latency as lt
 from tidewatch.operators.percentiles import exact_percentiles
 from tidewatch.operators.scan import with_prior_max
+from tidewatch.plans.pipelines import decoded_input_records
 from tidewatch.sources import tables as tb
 
 #: Window around the first kill used by the kill-relative latency view (ms).
@@ -182,3 +183,9 @@ def output_downtime(spark: SparkSession, folder: str) -> DataFrame:
             .select("run_id", "kill_ts", (-F.col("_g.neg_start")).alias("gap_start"),
                     F.col("_g.gap").alias("gap_ms"),
                     F.coalesce(F.col("rows_in_range"), F.lit(0)).alias("rows_in_range")))
+
+
+def topic_transit_latency(spark: SparkSession, folder: str) -> DataFrame:
+    """Latency of every output record split into the time before the input topic and the time in the job."""
+    outputs = lt.parsed_output(tb.read_table(spark, folder, "output_log"))
+    return lt.transit_latency(outputs, decoded_input_records(spark, folder, "timestamp"))

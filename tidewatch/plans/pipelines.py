@@ -26,16 +26,11 @@ MAP_COLUMNS = ["run_id", "partition", "offset", "input_ts", "data", "key"]
 WINDOW_COLUMNS = ["run_id", "window_start", "group_key", "input_ts", "data", "key", "n"]
 
 
-def _decoded_input(spark: SparkSession, folder: str) -> DataFrame:
-    """Input topic rows with the decoded record (malformed rows keep a reason)."""
-    log = tb.read_table(spark, folder, "input_log")
-    return decode_input_rows(log.select("run_id", "partition", "offset", "value")).drop("value")
-
-
-def decoded_input_records(spark: SparkSession, folder: str) -> DataFrame:
-    """Well-formed input records: run_id, partition, offset, input_ts, data."""
-    return (_decoded_input(spark, folder).where(F.col("rec.reason").isNull())
-            .select("run_id", "partition", "offset", "rec.input_ts", "rec.data"))
+def decoded_input_records(spark: SparkSession, folder: str, *more: str) -> DataFrame:
+    """Well-formed input records: run_id, partition, offset, input_ts, data and ``more`` columns of the topic."""
+    log = tb.read_table(spark, folder, "input_log").select("run_id", "partition", "offset", "value", *more)
+    return (decode_input_rows(log).where(F.col("rec.reason").isNull())
+            .select("run_id", "partition", "offset", "rec.input_ts", "rec.data", *more))
 
 
 def malformed_input_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tidewatch.functions.codec import integer_part
 from tidewatch.operators import latency as lt
 from tidewatch.operators import throughput as tp
+from tidewatch.operators.generator import lane_rates
 from tidewatch.plans.latency import PHASES
 from tidewatch.sources import tables as tb
 
@@ -147,3 +148,8 @@ def throughput_around_kill(spark: SparkSession, folder: str) -> DataFrame:
     return d.groupBy("run_id", "topic", "phase").agg(
         F.count(F.lit(1)).alias("polls"), F.avg("total_raw").alias("mean_rate"),
         F.min("total_raw").alias("min_rate"))
+
+
+def source_generator_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Record rate of every lane of the synthetic source over its trial, against the configured rate."""
+    return lane_rates(tb.read_table(spark, folder, "generator_trials"), tb.read_table(spark, folder, "generator_log"))

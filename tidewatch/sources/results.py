@@ -75,3 +75,20 @@ def read_results(spark: SparkSession, root: str) -> DataFrame:
                        "row_key", "pos", F.col("f.column").alias("column"),
                        F.col("f.value").alias("value"),
                        F.col("f.value").try_cast("double").alias("number"))
+
+
+def read_latency_summaries(spark: SparkSession, root: str) -> DataFrame:
+    """Latency summaries that the console monitor saved, one folder for each run below ``root``.
+
+    All folders are read in one scan. A data line has four fields between tabs, and the first is a whole number; debug lines
+    that the monitor mixes in, and headers, are skipped wherever they stand. ``run_id`` is the folder's name or what
+    follows ``=`` in it. Latencies that aren't whole numbers are null.
+    """
+    number = r"^-?[0-9]+\z"
+    lines = spark.read.option("recursiveFileLookup", "true").text(root.rstrip("/"))
+    folder = F.element_at(F.split(F.col("_metadata.file_path"), "/"), -2)
+    rows = lines.select(F.substring_index(folder, "=", -1).try_cast("long").alias("run_id"), F.split("value", "\t", -1).alias("_f"))
+    fields = [F.when(F.get("_f", F.lit(i)).rlike(number), F.get("_f", F.lit(i)).try_cast("long")) for i in range(4)]
+    names = ("ts", "latency_mean", "latency_median", "latency_p99")
+    return (rows.where((F.size("_f") == 4) & fields[0].isNotNull())
+            .select("run_id", *[f.alias(name) for f, name in zip(fields, names)]))
