@@ -18,11 +18,12 @@ def _fragment(name: str) -> str:
 
 
 def reference_sql(name: str) -> str:
-    """SQL text stating what the plan ``name`` returns, over views named after the tables.
+    """SQL text stating what the plan (or shared piece) ``name`` returns, over views named after the tables.
 
     ``{{piece}}`` in a file stands for the shared query ``sql/_piece.sql``, or that of the plan ``piece``.
     """
-    text = resources.files(__package__).joinpath("sql", f"{name}.sql").read_text()
+    plan = resources.files(__package__).joinpath("sql", f"{name}.sql")
+    text = plan.read_text() if plan.is_file() else _fragment(name)
     for _ in range(5):
         found = re.findall(r"\{\{(\w+)\}\}", text)
         if not found:
