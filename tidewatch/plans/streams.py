@@ -19,6 +19,7 @@ from tidewatch.streaming import map_job
 from tidewatch.streaming import topic_jobs as tj
 from tidewatch.streaming import topic_windows as tw
 from tidewatch.streaming.runner import run_to_end
+from tidewatch.streaming.state_versions import read_state_versions, start_state_versions
 
 
 def streaming_output_dedup(spark: SparkSession, folder: str) -> DataFrame:
@@ -73,3 +74,10 @@ def topic_window_job(spark: SparkSession, folder: str) -> DataFrame:
         run_to_end(query)
     tw.close_topic(spark, windows, work)
     return tw.read_topic_windows(spark, work)
+
+
+def stage_state_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """The key and state version that every record meets at each stateful stage of its run."""
+    work = new_work_dir(spark, "state-versions")
+    run_to_end(start_state_versions(table_stream(spark, folder, "messages"), tb.run_params(spark, folder), work))
+    return read_state_versions(spark, work)
