@@ -18,8 +18,10 @@ from tidewatch.streaming import auctions as sau
 from tidewatch.streaming import map_job
 from tidewatch.streaming import topic_jobs as tj
 from tidewatch.streaming import topic_windows as tw
+from tidewatch.streaming.graph_job import read_graph_job, start_graph_job
 from tidewatch.streaming.runner import run_to_end
 from tidewatch.streaming.state_versions import read_state_versions, start_state_versions
+from tidewatch.streaming.winning_bids import read_winning_bids, start_winning_bids
 
 
 def streaming_output_dedup(spark: SparkSession, folder: str) -> DataFrame:
@@ -81,3 +83,19 @@ def stage_state_versions(spark: SparkSession, folder: str) -> DataFrame:
     work = new_work_dir(spark, "state-versions")
     run_to_end(start_state_versions(table_stream(spark, folder, "messages"), tb.run_params(spark, folder), work))
     return read_state_versions(spark, work)
+
+
+def winning_bids(spark: SparkSession, folder: str) -> DataFrame:
+    """The winning bid of every auction that has closed by the last event."""
+    work = new_work_dir(spark, "winning-bids")
+    run_to_end(start_winning_bids(table_stream(spark, folder, "auction_events"), work))
+    last = tb.read_table(spark, folder, "auction_events").agg(F.max("event_time")).first()[0]
+    return read_winning_bids(spark, work, until=last)
+
+
+def graph_only_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The in-graph job over every trial of the synthetic source: what reached the sink, and the state left behind."""
+    work = new_work_dir(spark, "graph-job")
+    trials = tb.read_table(spark, folder, "generator_trials")
+    run_to_end(start_graph_job(table_stream(spark, folder, "generator_log"), trials, work))
+    return read_graph_job(spark, trials, work)
