@@ -1,5 +1,7 @@
 """Rules at the edges: strict decoding, exact percentiles, complete audits, safe replays and folder tables."""
 
+from fractions import Fraction
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from tidewatch.functions.codec import decode_input, parse_output
 from tidewatch.operators.auctions import local_item_suggestion
 from tidewatch.operators.delivery import delivery_audit
 from tidewatch.operators.percentiles import exact_percentiles
+from tidewatch.operators.throughput import truncated_mean
 from tidewatch.plans.telemetry import kill_target_check
 from tidewatch.sinks.topics import exactly_once_sink, read_committed
 from tidewatch.sources.topics import table_stream
@@ -79,3 +82,16 @@ def test_kills_are_timed_from_the_listing_even_if_it_has_no_tasks(spark, tmp_pat
     kills = [(1, "w1", 0, 0, 2500), (2, "w2", 0, 0, 2500)]
     spark.createDataFrame(kills, "run_id long, host string, depth int, subtask int, kill_ts long").write.parquet(f"{tmp_path}/kills.parquet")
     assert {r.run_id: (r.matches, r.kill_offset_ms) for r in kill_target_check(spark, str(tmp_path)).collect()} == {1: (False, 2000), 2: (False, None)}
+
+
+def test_truncated_means_do_not_depend_on_the_order_of_rows(spark):
+    # the mean is 23, but doubles may add up to a little less, depending on their order
+    values = [(0.1 + k % 7 / 3, k) for k in range(210)]
+    values.append((23.0 * 211 - sum(v for v, _ in values), 210))
+    rows = spark.createDataFrame(values, "v double, k long")
+    exact = sum(map(Fraction, (v for v, _ in values))) / len(values)
+    assert abs(exact - round(exact)) < Fraction(1, 10**10)
+    for order in ("k", "-k", "v", "hash(k)"):
+        found = rows.orderBy(F.expr(order)).coalesce(1).agg(truncated_mean(F.col("v"))).first()[0]
+        assert found == round(exact)
+    assert spark.createDataFrame([(2.5,), (None,), (1.4,)], "v double").agg(truncated_mean(F.col("v"))).first()[0] == 1

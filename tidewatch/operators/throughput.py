@@ -8,7 +8,9 @@ series — bounded by the run's duration — with ``lag``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from decimal import Decimal
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewatch.functions.codec import align_down, epoch_millis
@@ -46,15 +48,25 @@ def throughput_table(rates: DataFrame, width: int = TABLE_PARTITIONS) -> DataFra
                       "total_raw", *[f"rate_{q}" for q in range(width)])
 
 
+def truncated_mean(value: Column) -> Column:
+    """Aggregate: integer part of the mean of positive numbers, whatever order they are added in.
+
+    Numbers are added as decimals with nine places. A whole mean stays whole although its
+    parts were rounded, because one unit of the last place is added to each.
+    """
+    parts = F.sum(value.cast("decimal(28,9)") + F.lit(Decimal("0.000000001")))
+    return F.call_function("div", parts, F.count(value).cast("decimal(20,0)"))
+
+
 def mean_active_throughput(table: DataFrame, series: DataFrame) -> DataFrame:
     """Truncated mean of the strictly positive total rates per (run, topic) of
     ``series``; null when no rate was positive."""
     pos = (table.where(F.col("total_raw") > 0).groupBy("run_id", "topic")
-           .agg(F.count(F.lit(1)).alias("positive_polls"), F.avg("total_raw").alias("_mean")))
+           .agg(F.count(F.lit(1)).alias("positive_polls"), truncated_mean(F.col("total_raw")).alias("_mean")))
     return (series.join(pos, ["run_id", "topic"], "left")
             .select("run_id", "topic",
                     F.coalesce(F.col("positive_polls"), F.lit(0)).alias("positive_polls"),
-                    F.col("_mean").cast("long").alias("mean_rate")))
+                    F.col("_mean").alias("mean_rate")))
 
 
 def tick_throughput(records: DataFrame, tick_ms: int = 1000) -> DataFrame:
