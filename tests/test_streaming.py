@@ -1,14 +1,16 @@
 """Streaming forms agree with the batch forms however the stream is cut."""
 
 import tempfile
+import time
 
 from pyspark.sql import functions as F
 
 from tidewatch.functions.codec import encode_input
-from tidewatch.plans.pipelines import keyed_window_records, window_params
+from tidewatch.plans.pipelines import keyed_window_records
 from tidewatch.sinks import topics as sinks
 from tidewatch.sources.topics import folder_stream
-from tidewatch.streaming import map_job, topic_jobs, window_job
+from tidewatch.streaming import map_job, topic_jobs
+from tidewatch.streaming import topic_windows as tw
 from tidewatch.streaming.runner import run_to_end
 
 RUNS_SCHEMA = ("run_id long, operator string, depth int, parallelism int, transactional boolean, "
@@ -46,13 +48,12 @@ def _deliver(df, folder, cuts, order):
 def test_window_stream_equals_batch(spark):
     work = tempfile.mkdtemp(prefix="tw-window-")
     msgs = _messages(spark)
-    params = window_params(_params(spark))
+    params = _params(spark)
     inbox = f"{work}/inbox"
     _deliver(msgs, inbox, [(0, 2), (2, 5), (5, 6), (6, 100)], "seq")
-    q = window_job.start_window_query(folder_stream(spark, inbox, msgs.schema, 1), params, work)
-    run_to_end(q)
-    window_job.flush(spark, work)
-    got = sorted(map(tuple, window_job.read_windows(spark, work).collect()))
+    run_to_end(tw.start_message_windows(folder_stream(spark, inbox, msgs.schema, 1), params, work))
+    tw.close_topic(spark, params, work)
+    got = sorted(map(tuple, tw.read_topic_windows(spark, work).collect()))
     expected = sorted(map(tuple, keyed_window_records(msgs.dropDuplicates(["run_id", "seq"])
                                                       .join(params, "run_id")).collect()))
     assert got == expected
@@ -61,14 +62,14 @@ def test_window_stream_equals_batch(spark):
 def test_window_stream_resumes_from_checkpoint(spark):
     work = tempfile.mkdtemp(prefix="tw-window-restart-")
     msgs = _messages(spark)
-    params = window_params(_params(spark))
+    params = _params(spark)
     inbox = f"{work}/inbox"
     _deliver(msgs, inbox, [(0, 3)], "seq")
-    run_to_end(window_job.start_window_query(folder_stream(spark, inbox, msgs.schema, 1), params, work))
+    run_to_end(tw.start_message_windows(folder_stream(spark, inbox, msgs.schema, 1), params, work))
     _deliver(msgs, inbox, [(3, 6), (6, 100)], "seq")
-    run_to_end(window_job.start_window_query(folder_stream(spark, inbox, msgs.schema, 1), params, work))
-    window_job.flush(spark, work)
-    got = sorted(map(tuple, window_job.read_windows(spark, work).collect()))
+    run_to_end(tw.start_message_windows(folder_stream(spark, inbox, msgs.schema, 1), params, work))
+    tw.close_topic(spark, params, work)
+    got = sorted(map(tuple, tw.read_topic_windows(spark, work).collect()))
     expected = sorted(map(tuple, keyed_window_records(msgs.dropDuplicates(["run_id", "seq"])
                                                       .join(params, "run_id")).collect()))
     assert got == expected
@@ -195,13 +196,12 @@ def test_global_window_stream_equals_batch(spark):
     from tidewatch.plans.pipelines import global_window_records
     work = tempfile.mkdtemp(prefix="tw-global-")
     msgs = _messages(spark)
-    params = window_params(_params(spark).withColumn("shuffle", F.lit(False)))
+    params = _params(spark).withColumn("shuffle", F.lit(False))
     inbox = f"{work}/inbox"
     _deliver(msgs, inbox, [(0, 3), (3, 5), (5, 100)], "seq")
-    run_to_end(window_job.start_window_query(folder_stream(spark, inbox, msgs.schema, 1), params, work,
-                                             keyed=False))
-    window_job.flush(spark, work, keyed=False)
-    got = sorted(map(tuple, window_job.read_windows(spark, work, keyed=False).collect()))
+    run_to_end(tw.start_message_windows(folder_stream(spark, inbox, msgs.schema, 1), params, work))
+    tw.close_topic(spark, params, work)
+    got = sorted(map(tuple, tw.read_topic_windows(spark, work).drop("group_key").collect()))
     expected = sorted(map(tuple, global_window_records(msgs.join(params, "run_id")).collect()))
     assert got == expected
 
@@ -260,22 +260,23 @@ def test_hot_items_stream_matches_batch_for_closed_windows(spark, data_root):
 def test_window_stream_evicts_idle_runs(spark):
     work = tempfile.mkdtemp(prefix="tw-idle-")
     msgs = _messages(spark)
-    params = window_params(_params(spark))
+    params = _params(spark)
     inbox = f"{work}/inbox"
     # run 2 only appears in the first delivery; run 1 keeps arriving
     first = msgs.where("run_id = 2 or seq < 2")
     rest = msgs.where("run_id = 1 and seq >= 2")
     first.coalesce(1).write.parquet(inbox)
     _deliver(rest, inbox, [(2, 4), (4, 6), (6, 100)], "seq")
-    run_to_end(window_job.start_window_query(folder_stream(spark, inbox, msgs.schema, 1), params, work,
-                                             idle_batches=2))
-    emitted = spark.read.parquet(f"{work}/emitted")
-    assert emitted.where("run_id = 2").count() > 0
-    last = spark.read.parquet(f"{work}/state/open").agg(F.max("batch_id")).first()[0]
-    open_now = spark.read.parquet(f"{work}/state/open").where(F.col("batch_id") == last)
-    assert open_now.where("run_id = 2").count() == 0
-    window_job.flush(spark, work)
-    got = sorted(map(tuple, window_job.read_windows(spark, work).collect()))
+    query = tw.start_message_windows(folder_stream(spark, inbox, msgs.schema, 1), params, work, idle_ms=1, available_now=False)
+    deadline = time.time() + 60
+    while time.time() < deadline and len(query.recentProgress) < 8:
+        time.sleep(0.5)
+    query.stop()
+    assert query.exception() is None
+    assert sinks.read_committed(spark, f"{work}/output", f"{work}/commits").where("run_id = 2").count() > 0
+    assert tw.open_windows(spark, work).where("run_id = 2").count() == 0
+    tw.close_topic(spark, params, work)
+    got = sorted(map(tuple, tw.read_topic_windows(spark, work).collect()))
     expected = sorted(map(tuple, keyed_window_records(msgs.dropDuplicates(["run_id", "seq"])
                                                       .join(params, "run_id")).collect()))
     assert got == expected
