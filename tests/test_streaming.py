@@ -96,7 +96,6 @@ def test_dedup_stream_keeps_first_copy(spark):
     inbox = f"{work}/inbox"
     _deliver(topic, inbox, [(0, 1), (1, 2), (2, 3)], "offset")
     run_to_end(topic_jobs.start_dedup(folder_stream(spark, inbox, topic.schema, 1), work, horizon_ms=500))
-    topic_jobs.flush_dedup(spark, work)
     got = {(r.run_id, r.data): (r.partition, r.offset, r.copies) for r in topic_jobs.read_dedup(spark, work).collect()}
     assert got == {(1, 1): (0, 0, 2), (1, 2): (1, 0, 2), (1, 3): (0, 1, 1), (2, 1): (0, 0, 1)}
 

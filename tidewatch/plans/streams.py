@@ -28,7 +28,6 @@ def streaming_output_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """The at-least-once output topic read as a stream, each record once."""
     work = new_work_dir(spark, "output-dedup")
     run_to_end(tj.start_dedup(table_stream(spark, folder, "output_log"), work))
-    tj.flush_dedup(spark, work)
     return tj.read_dedup(spark, work)
 
 

@@ -11,10 +11,13 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
 from tidewatch.functions.codec import align_down
 from tidewatch.operators import latency as lt
@@ -24,85 +27,72 @@ from tidewatch.streaming.runner import start_batches
 #: Copies of a record are expected within this many milliseconds of the first.
 DEFAULT_COPY_HORIZON_MS = 10 * 60 * 1000
 
-_FIRST = ["timestamp", "partition", "offset", "input_ts", "key", "output_ts"]
+_FIRST = ["timestamp", "partition", "offset", "input_ts", "key"]
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+#: Tasks that share the records of a run.
+BUCKETS = 32
 
+_COPY = ["data", *_FIRST, "copies"]
+_COPY_TYPE = ", ".join(f"{c} long" for c in _COPY)
 
-def _dedup_writer(work: str, horizon_ms: int):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        prev = sinks.read_previous_batch(spark, f"{work}/state/copies", batch_id)
-        prev_max = sinks.read_previous_batch(spark, f"{work}/state/run_max", batch_id)
-        p = lt.parsed_output(batch).persist()
-        partial = p.groupBy("run_id", "data").agg(F.min(F.struct(*_FIRST)).alias("first"),
-                                                  F.count(F.lit(1)).alias("copies"))
-        if prev is not None:
-            partial = partial.unionByName(prev.select("run_id", "data", "first", "copies"))
-        merged = partial.groupBy("run_id", "data").agg(F.min("first").alias("first"),
-                                                       F.sum("copies").alias("copies"))
-        run_max = p.groupBy("run_id").agg(F.max("output_ts").alias("max_ts"))
-        if prev_max is not None:
-            run_max = run_max.unionByName(prev_max.select("run_id", "max_ts"))
-        run_max = run_max.groupBy("run_id").agg(F.max("max_ts").alias("max_ts")).persist()
-        m = merged.join(run_max, "run_id").persist()
-        final = F.col("first.output_ts") < F.col("max_ts") - horizon_ms
-        sinks.write_batch(m.where(final).select("run_id", "data", "first", "copies"),
-                          f"{work}/emitted", batch_id)
-        sinks.write_batch(m.where(~final).select("run_id", "data", "first", "copies"),
-                          f"{work}/state/copies", batch_id)
-        sinks.write_batch(run_max, f"{work}/state/run_max", batch_id)
-        for d in (m, run_max, p):
-            d.unpersist()
-    return write
+
+class _Copies(StatefulProcessor):
+    """Holds each record's first copy and the number of copies until its run has moved on by ``horizon_ms``."""
+
+    def __init__(self, horizon_ms: int) -> None:
+        self._horizon = horizon_ms * 1000
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self._held = handle.getListState("copies", _COPY_TYPE)
+        self._clock = handle.getValueState("clock", "time long")
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        held = pd.DataFrame(list(self._held.get()) if self._held.exists() else [], columns=_COPY, dtype="int64")
+        copies = pd.concat([held, *(r[_COPY] for r in rows)], ignore_index=True).sort_values(["timestamp", "partition", "offset"])
+        by_record = copies.groupby("data", sort=False)
+        firsts = by_record.head(1).assign(copies=by_record["copies"].sum().to_numpy())
+        now = max(int(copies["timestamp"].max()), self._clock.get()[0] if self._clock.exists() else 0)
+        self._clock.update((now,))
+        done = firsts["timestamp"] < now - self._horizon
+        yield firsts[done].assign(run_id=key[0])
+        if done.all():
+            self._held.clear()
+        else:
+            self._held.put([tuple(map(int, row)) for row in firsts[~done].itertuples(index=False)])
+
+    def close(self) -> None:
+        pass
 
 
 def start_dedup(topic: DataFrame, work: str, horizon_ms: int = DEFAULT_COPY_HORIZON_MS,
                 available_now: bool = True) -> StreamingQuery:
-    """Start first-copy deduplication of an output-topic stream.
+    """Start first-copy deduplication of an output-topic stream; records go to ``work/records``.
 
-    A record's entry stays in state until its run's append time has moved
-    ``horizon_ms`` past the first copy — an event-time watermark per run —
-    and is then emitted once and dropped, which bounds the state.
+    A record stays in the state store until its run's append time has moved ``horizon_ms`` past the
+    first copy — an event-time watermark per run — and is then written once and dropped, which bounds the state.
     """
-    return start_batches(topic, _dedup_writer(work, horizon_ms), f"{work}/checkpoints/dedup",
-                         available_now=available_now)
-
-
-def flush_dedup(spark: SparkSession, work: str) -> None:
-    """End of a bounded replay: emit the records still held in state."""
-    run_max = _read_or_none(spark, f"{work}/state/run_max")
-    if run_max is None:
-        return
-    last = run_max.agg(F.max("batch_id")).first()[0]
-    if last is None:
-        return
-    spark.read.parquet(sinks.batch_path(f"{work}/state/copies", last)).write.mode(
-        "overwrite").parquet(f"{work}/flushed")
+    records = lt.parsed_output(topic).select(
+        "run_id", F.pmod(F.xxhash64("data"), F.lit(BUCKETS)).alias("bucket"), "data", F.unix_micros("timestamp").alias("timestamp"),
+        F.col("partition").cast("long").alias("partition"), "offset", "input_ts", "key", F.lit(1).cast("long").alias("copies"))
+    firsts = records.groupBy("run_id", "bucket").transformWithStateInPandas(_Copies(horizon_ms), f"{_COPY_TYPE}, run_id long", "append", "none")
+    w = (firsts.writeStream.format("parquet").option("path", f"{work}/records").outputMode("append")
+         .option("checkpointLocation", f"{work}/checkpoints/dedup"))
+    return (w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 second")).start()
 
 
 def read_dedup(spark: SparkSession, work: str) -> DataFrame:
-    """One row per run and record: its first copy and the number of copies.
+    """One row per run and record so far: its first copy and the number of copies.
 
-    Entries of one record emitted more than once (a copy arriving after the
-    horizon) are merged here, so the result never depends on batch cuts.
+    Records that still wait for copies are read from the state store. A copy that came after the horizon
+    was written as a record of its own and is merged here, so the result never depends on batch cuts.
     """
-    parts = [d for d in (_read_or_none(spark, f"{work}/emitted"),
-                         _read_or_none(spark, f"{work}/flushed")) if d is not None]
-    if not parts:
-        return spark.createDataFrame([], "run_id long, data long, partition int, offset long, "
-                                         "input_ts long, key long, output_ts long, copies long")
-    d = parts[0].select("run_id", "data", "first", "copies")
-    for extra in parts[1:]:
-        d = d.unionByName(extra.select("run_id", "data", "first", "copies"))
-    d = d.groupBy("run_id", "data").agg(F.min("first").alias("f"), F.sum("copies").alias("copies"))
-    return d.select("run_id", "data", "f.partition", "f.offset", "f.input_ts", "f.key",
-                    "f.output_ts", F.col("copies").cast("long").alias("copies"))
+    waiting = (spark.read.format("statestore").option("stateVarName", "copies").load(f"{work}/checkpoints/dedup")
+               .select("key.run_id", "list_element.*"))
+    records = spark.read.parquet(f"{work}/records").unionByName(waiting)
+    d = records.groupBy("run_id", "data").agg(F.min(F.struct(*_FIRST)).alias("f"), F.sum("copies").alias("copies"))
+    return d.select("run_id", "data", F.col("f.partition").cast("int").alias("partition"), "f.offset", "f.input_ts", "f.key",
+                    F.unix_millis(F.timestamp_micros("f.timestamp")).alias("output_ts"), "copies")
 
 
 def start_committed_reader(topic: DataFrame, commits: DataFrame, work: str,
