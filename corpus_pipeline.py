@@ -16,12 +16,12 @@ from tidewatch.llm.line_dedup import drop_repeated_passages
 from tidewatch.llm.packing import pack_documents
 from tidewatch.llm.shared import read_table, stored
 from tidewatch.llm.simhash import keep_one_of_each
-from tidewatch.llm.toxicity import drop_toxic, labelled_documents, train_toxicity
+from tidewatch.llm.toxicity import drop_toxic, train_on_folder
 
 
 def toxicity(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drops documents that are likely toxic; learns from the folder's labels."""
-    return drop_toxic(docs, train_toxicity(labelled_documents(spark, folder)))
+    return drop_toxic(docs, train_on_folder(spark, folder))
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
