@@ -6,11 +6,11 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidewatch.plans import auctions, latency, pipelines, runs, streams, telemetry, throughput
+from tidewatch.plans import auctions, latency, pipelines, runs, streams, summaries, telemetry, throughput
 
 Plan = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = (pipelines, latency, throughput, telemetry, runs, streams, auctions)
+_MODULES = (pipelines, latency, throughput, telemetry, runs, streams, summaries, auctions)
 
 #: Plans exposed by name; each takes (spark, folder of table files).
 PLAN_NAMES = (
@@ -30,7 +30,9 @@ PLAN_NAMES = (
     "delivery_audit_job", "committed_delivery_audit", "run_config_validation", "run_summary",
     "auction_stream_ingest", "local_item_suggestion", "category_average_price", "hot_items",
     "new_user_activity", "streaming_output_dedup", "committed_output_stream",
-    "streaming_latency_ticks",
+    "streaming_latency_ticks", "topic_transit_latency", "output_content_audit",
+    "source_generator_check", "recovery_curve", "delivery_backlog",
+    "topic_window_job", "stage_state_versions", "winning_bids", "graph_only_job",
 )
 
 

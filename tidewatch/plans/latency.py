@@ -152,8 +152,8 @@ def duplicates_after_kill(spark: SparkSession, folder: str) -> DataFrame:
     (run, data) is cheap."""
     kills = tb.first_kills(spark, folder).select("run_id", "kill_ts")
     first = Window.partitionBy("run_id", "data").orderBy("output_ts", "partition", "offset")
-    d = (parsed_output(spark, folder).withColumn("_copy", F.row_number().over(first))
-         .where(F.col("_copy") > 1).join(kills, "run_id")
+    d = (parsed_output(spark, folder).join(kills, "run_id").withColumn("_copy", F.row_number().over(first))
+         .where(F.col("_copy") > 1)
          .withColumn("second", floor_div(F.col("output_ts") - F.col("kill_ts"), 1000)))
     return d.groupBy("run_id", "second").agg(F.count(F.lit(1)).alias("duplicates"),
                                              F.countDistinct("data").alias("distinct_data"))

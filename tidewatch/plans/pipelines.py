@@ -231,12 +231,13 @@ def replay_stable_columns(spark: SparkSession, folder: str,
 
 def key_skew_report(spark: SparkSession, folder: str) -> DataFrame:
     """How unevenly each run's records spread over keys and lanes."""
-    m = tb.messages(spark, folder)
-    per_key = m.groupBy("run_id", "key").agg(F.count(F.lit(1)).alias("cnt"))
+    counts = (tb.messages(spark, folder).groupBy("run_id", "key", "lane").agg(F.count(F.lit(1)).alias("cnt"))
+              .repartition("run_id", "key"))
+    per_key = counts.groupBy("run_id", "key").agg(F.sum("cnt").alias("cnt"))
     keys = per_key.groupBy("run_id").agg(
         F.sum("cnt").alias("rows"), F.count(F.lit(1)).alias("distinct_keys"),
         F.max(F.struct(F.col("cnt"), (-F.col("key")).alias("neg_key"))).alias("_hot"))
-    lanes = (m.groupBy("run_id", "lane").agg(F.count(F.lit(1)).alias("cnt"))
+    lanes = (counts.groupBy("run_id", "lane").agg(F.sum("cnt").alias("cnt"))
               .groupBy("run_id").agg(F.max("cnt").alias("max_lane_rows"),
                                      F.min("cnt").alias("min_lane_rows")))
     return keys.join(lanes, "run_id").select(
