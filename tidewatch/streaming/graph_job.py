@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
 from tidewatch.operators.state import refreshes, state_bytes
+from tidewatch.streaming.runner import rocksdb_state
 
 #: Bytes of state of the stage, and how likely a record replaces its key's state.
 STATE_BYTES = 1_000_000
@@ -55,7 +56,8 @@ def start_graph_job(source: DataFrame, trials: DataFrame, work: str, available_n
                        refreshes(F.col("data"), F.lit(REFRESH_PROBABILITY)).cast("long").alias("refresh")))
     passed = records.groupBy("trial_id", "bucket").transformWithStateInPandas(_Stage(), "trial_id long, data long", "append", "none")
     w = passed.writeStream.format("noop").outputMode("append").option("checkpointLocation", f"{work}/checkpoints/graph")
-    return (w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 second")).start()
+    with rocksdb_state(passed.sparkSession):
+        return (w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 second")).start()
 
 
 def read_graph_job(spark: SparkSession, trials: DataFrame, work: str) -> DataFrame:
