@@ -18,6 +18,7 @@ from pyspark.sql.streaming.stateful_processor import StatefulProcessor, Stateful
 from tidewatch.functions.hashing import DEFAULT_SEED
 from tidewatch.functions.keys import apply_coefficients, rekey_coefficients
 from tidewatch.operators.state import refreshes
+from tidewatch.streaming.runner import rocksdb_state
 
 #: Tasks that share the states of a run's stage.
 BUCKETS = 32
@@ -71,7 +72,8 @@ def start_state_versions(messages: DataFrame, params: DataFrame, work: str, avai
         _Versions(), "run_id long, seq long, stage int, stage_key long, state_version long", "append", "none")
     w = (versions.writeStream.format("parquet").option("path", f"{work}/versions").outputMode("append")
          .option("checkpointLocation", f"{work}/checkpoints/versions"))
-    return (w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 second")).start()
+    with rocksdb_state(versions.sparkSession):
+        return (w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 second")).start()
 
 
 def read_state_versions(spark: SparkSession, work: str) -> DataFrame:
