@@ -12,6 +12,7 @@ DEFAULT = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStorePr
 @pytest.mark.parametrize("name", [
     "graph_only_job",
     "stage_state_versions",
+    "streaming_output_dedup",
 ])
 def test_runs_with_the_default_store(spark, data_root, name):
     session = spark.newSession()

@@ -22,7 +22,7 @@ from pyspark.sql.streaming.stateful_processor import StatefulProcessor, Stateful
 from tidewatch.functions.codec import align_down
 from tidewatch.operators import latency as lt
 from tidewatch.sinks import topics as sinks
-from tidewatch.streaming.runner import start_batches
+from tidewatch.streaming.runner import rocksdb_state, start_batches
 
 #: Copies of a record are expected within this many milliseconds of the first.
 DEFAULT_COPY_HORIZON_MS = 10 * 60 * 1000
@@ -78,7 +78,8 @@ def start_dedup(topic: DataFrame, work: str, horizon_ms: int = DEFAULT_COPY_HORI
     firsts = records.groupBy("run_id", "bucket").transformWithStateInPandas(_Copies(horizon_ms), f"{_COPY_TYPE}, run_id long", "append", "none")
     w = (firsts.writeStream.format("parquet").option("path", f"{work}/records").outputMode("append")
          .option("checkpointLocation", f"{work}/checkpoints/dedup"))
-    return (w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 second")).start()
+    with rocksdb_state(firsts.sparkSession):
+        return (w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 second")).start()
 
 
 def read_dedup(spark: SparkSession, work: str) -> DataFrame:
