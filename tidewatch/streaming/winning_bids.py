@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
+from tidewatch.streaming.runner import rocksdb_state
+
 
 #: Columns of the state, times in microseconds.
 AUCTION = ["event_id", "category", "opens", "closes", "reserve"]
@@ -90,7 +92,8 @@ def start_winning_bids(events: DataFrame, work: str, delay: str = "10 minutes",
                .transformWithState(_Auctioneer(), schema, "append", "eventTime"))
     w = (winners.writeStream.format("parquet").option("path", f"{work}/winners").outputMode("append")
          .option("checkpointLocation", f"{work}/checkpoints/winners"))
-    return (w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 second")).start()
+    with rocksdb_state(winners.sparkSession):
+        return (w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 second")).start()
 
 
 def waiting_winners(spark: SparkSession, work: str, until) -> DataFrame:
