@@ -13,6 +13,7 @@ DEFAULT = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStorePr
     "graph_only_job",
     "stage_state_versions",
     "streaming_output_dedup",
+    "topic_window_job",
     "winning_bids",
 ])
 def test_runs_with_the_default_store(spark, data_root, name):

@@ -27,7 +27,7 @@ from pyspark.sql.streaming.stateful_processor import StatefulProcessor, Stateful
 from tidewatch.functions.codec import decode_input_rows, encode_output
 from tidewatch.functions.keys import apply_coefficients, rekey, rekey_coefficients
 from tidewatch.sinks import topics as sinks
-from tidewatch.streaming.runner import start_batches
+from tidewatch.streaming.runner import rocksdb_state, start_batches
 
 #: Tasks that share the groups of a run.
 BUCKETS = 8
@@ -171,8 +171,9 @@ def _start(records: DataFrame, params: DataFrame, work: str, idle_ms: int | None
                .groupBy("run_id", "bucket")
                .transformWithStateInPandas(_OpenWindows(idle_ms), ", ".join(f"{c} long" for c in [*_WINDOW, "run_id"]), "append",
                                            "processingTime" if idle_ms else "none"))
-    return start_batches(_as_output(windows, params), sinks.exactly_once_sink(f"{work}/output", f"{work}/commits"),
-                         f"{work}/checkpoints/windows", available_now=available_now)
+    with rocksdb_state(records.sparkSession):
+        return start_batches(_as_output(windows, params), sinks.exactly_once_sink(f"{work}/output", f"{work}/commits"),
+                             f"{work}/checkpoints/windows", available_now=available_now)
 
 
 def start_topic_windows(topic: DataFrame, params: DataFrame, work: str, idle_ms: int | None = None, available_now: bool = True) -> StreamingQuery:
