@@ -22,6 +22,21 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_BLOCK = 1 << 16
+#: Records that one task sorts at a time, about; see :func:`tasks_for`.
+ROWS_PER_TASK = 1 << 17
+
+
+def tasks_for(table: DataFrame) -> int:
+    """Tasks that share the rows of a stored table, so that a task's memory stays level as the table grows.
+
+    Counting a Parquet table reads no rows, only what its files say of themselves.
+    """
+    return max(table.sparkSession.sparkContext.defaultParallelism, -(-table.count() // ROWS_PER_TASK))
+
+
+def spread(df: DataFrame, tasks: int | None, *by: str) -> DataFrame:
+    """Rows that are equal in ``by`` come together, in ``tasks`` tasks (None: as many as the session has for shuffles)."""
+    return df.repartition(tasks, *by) if tasks else df.repartition(*by)
 
 
 def _block(order: str, block: int):
@@ -30,7 +45,7 @@ def _block(order: str, block: int):
 
 def with_prior_max(df: DataFrame, by: Sequence[str], order: str, value: str,
                    out: str, block: int = DEFAULT_BLOCK, dedupe: bool = False,
-                   keep_block: bool = False) -> DataFrame:
+                   keep_block: bool = False, tasks: int | None = None) -> DataFrame:
     """Add ``out``: the greatest ``value`` among rows of the same ``by`` group
     whose ``order`` is smaller (null for the first row).
 
@@ -41,7 +56,8 @@ def with_prior_max(df: DataFrame, by: Sequence[str], order: str, value: str,
     are taken before removing them.
 
     ``keep_block`` keeps ``_scan_block``, which the result is partitioned by together
-    with ``by``, for a reduction that needs no further shuffle.
+    with ``by``, for a reduction that needs no further shuffle. ``tasks`` is the number of
+    tasks that share the rows (see :func:`tasks_for`).
     """
     by = list(by)
     blk = "_scan_block"
@@ -49,8 +65,12 @@ def with_prior_max(df: DataFrame, by: Sequence[str], order: str, value: str,
     summary = d.groupBy(*by, blk).agg(F.max(value).alias("_block_max"))
     before = Window.partitionBy(*by).orderBy(blk).rowsBetween(Window.unboundedPreceding, -1)
     summary = summary.select(*by, blk, F.max("_block_max").over(before).alias("_before_block"))
+    if tasks:
+        summary = spread(summary, tasks, *by, blk)
+    if tasks or dedupe:
+        d = spread(d, tasks, *by, blk)
     if dedupe:
-        d = d.repartition(*by, blk).dropDuplicates(by + [blk, order])
+        d = d.dropDuplicates(by + [blk, order])
     inside = Window.partitionBy(*by, blk).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     return (d.join(summary, by + [blk], "left")
             .withColumn(out, F.greatest(F.col("_before_block"), F.max(value).over(inside)))

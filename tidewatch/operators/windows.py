@@ -19,7 +19,10 @@ from pyspark.sql import functions as F
 
 from tidewatch.functions.codec import floor_div
 from tidewatch.functions.keys import rekey
-from tidewatch.operators.scan import DEFAULT_BLOCK, with_prior_max
+from tidewatch.operators.scan import DEFAULT_BLOCK, spread, with_prior_max
+
+#: Consecutive windows of a group that one task reduces together.
+SPAN = 64
 
 
 def _col(c) -> Column:
@@ -53,11 +56,12 @@ def with_event_time(df: DataFrame, mode: str, out: str = "event_time",
 
 
 def with_ascending_watermark(df: DataFrame, by: Sequence[str], order: str = "seq",
-                             event: str = "input_ts", dedupe: bool = False) -> DataFrame:
+                             event: str = "input_ts", dedupe: bool = False,
+                             tasks: int | None = None) -> DataFrame:
     """Per ``by`` series in ``order``: ``watermark`` = greatest event time so
     far minus 1 ms (never falls), ``previous_watermark`` = the value after the
     previous row, and ``behind`` = the row is at or behind that watermark."""
-    d = with_prior_max(df, by, order, event, "_prior_max", dedupe=dedupe)
+    d = with_prior_max(df, by, order, event, "_prior_max", dedupe=dedupe, tasks=tasks)
     prev = F.col("_prior_max") - 1
     return (d.withColumn("watermark", F.greatest(F.col("_prior_max"), F.col(event)) - 1)
              .withColumn("previous_watermark", prev)
@@ -122,7 +126,8 @@ def latest_per_pane(df: DataFrame, by: Sequence[str], ts: str, size, slide, clos
     return d.where(F.col("first") <= F.col("last")).groupBy(*by, "first", "last").agg(*latest_record())
 
 
-def latest_per_window(panes: DataFrame, by: Sequence[str], slide: str, group_key: str | None) -> DataFrame:
+def latest_per_window(panes: DataFrame, by: Sequence[str], slide: str, group_key: str | None,
+                      tasks: int | None = None) -> DataFrame:
     """The latest record of each window with its ``n`` rows, from the panes of
     :func:`latest_per_pane`; the survivor is rekeyed once when ``n > 1``.
 
@@ -130,8 +135,13 @@ def latest_per_window(panes: DataFrame, by: Sequence[str], slide: str, group_key
     ``group_key`` names the grouping key whose value seeds the output key
     (keyed windows); when None the survivor's own ``key`` is used (global
     windows).
+
+    Panes are moved to the ``tasks`` tasks that hold their spans of ``SPAN`` windows, and are copied into the
+    windows only there.
     """
-    agg = (panes.withColumn("_k", F.explode(F.sequence("first", "last"))).groupBy(*by, "_k")
+    spans = panes.withColumn("_span", F.explode(F.sequence(floor_div(F.col("first"), SPAN), floor_div(F.col("last"), SPAN))))
+    inside = F.sequence(F.greatest("first", F.col("_span") * SPAN), F.least("last", F.col("_span") * SPAN + SPAN - 1))
+    agg = (spread(spans, tasks, *by, "_span").withColumn("_k", F.explode(inside)).groupBy(*by, "_span", "_k")
            .agg(F.sum("n").alias("n"), F.max("_survivor").alias("_survivor")))
     base = F.col(group_key) if group_key else F.col("_survivor.key")
     key = F.when(F.col("n") == 1, base).otherwise(rekey(base, F.col("key_space")))
@@ -142,7 +152,7 @@ def latest_per_window(panes: DataFrame, by: Sequence[str], slide: str, group_key
 
 
 def fold_latest_exact(df: DataFrame, by: Sequence[str], block: int = DEFAULT_BLOCK,
-                      dedupe: bool = False) -> DataFrame:
+                      dedupe: bool = False, tasks: int | None = None) -> DataFrame:
     """The reduce folded in arrival order over whole groups.
 
     Per ``by`` group: ``n``, the survivor (greatest ``input_ts``, ties to the
@@ -153,13 +163,15 @@ def fold_latest_exact(df: DataFrame, by: Sequence[str], block: int = DEFAULT_BLO
     Each block of ``block`` arrivals is summed up as its row count, its winner and the winner's position.
     Such summaries merge in order: the later winner wins ties, and its position counts the rows
     of the blocks before. A group with most rows is thus reduced by as many tasks as it has blocks. With
-    ``dedupe``, rows equal in ``by`` and ``seq`` must be exact copies and count once.
+    ``dedupe``, rows equal in ``by`` and ``seq`` must be exact copies and count once. ``tasks`` tasks share the rows.
     """
     by = list(by)
     blk = [*by, "_block"]
     d = df.select(*by, "seq", "input_ts", "data", F.floor(F.col("seq") / F.lit(block)).cast("long").alias("_block"))
+    if tasks or dedupe:
+        d = spread(d, tasks, *blk)
     if dedupe:
-        d = d.repartition(*blk).dropDuplicates([*blk, "seq"])
+        d = d.dropDuplicates([*blk, "seq"])
     in_block = Window.partitionBy(*blk).orderBy("seq")
     winner = F.max(F.struct("input_ts", "seq", "data", "_pos")).alias("_winner")
     summaries = (d.withColumn("_pos", F.row_number().over(in_block)).groupBy(*blk)
