@@ -13,6 +13,7 @@ from tidewatch.sources import tables as tb
 @pytest.mark.parametrize("name", [
     "keyed_window_job",
     "late_row_drops",
+    "latest_reduce_exact",
 ])
 def test_tasks_grow_with_the_table(spark, data_root, monkeypatch, capsys, name):
     monkeypatch.setattr(scan, "ROWS_PER_TASK", 100)
