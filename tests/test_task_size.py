@@ -14,6 +14,7 @@ from tidewatch.sources import tables as tb
     "keyed_window_job",
     "late_row_drops",
     "latest_reduce_exact",
+    "watermark_trace",
 ])
 def test_tasks_grow_with_the_table(spark, data_root, monkeypatch, capsys, name):
     monkeypatch.setattr(scan, "ROWS_PER_TASK", 100)
