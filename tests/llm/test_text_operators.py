@@ -219,3 +219,10 @@ def test_near_copies_count_once_when_learning_toxic_words(spark):
     rows = [(1, 10 + i, t) for i, t in enumerate(near)] + [(0, 50, near[0]), (1, 60, "a text of its own"), (1, 61, None), (0, None, "x")]
     kept = toxicity.without_copies(spark.createDataFrame(rows, "_label int, _id long, _text string"))
     assert {(r._label, r._id) for r in kept.collect()} == {(1, 10), (0, 50), (1, 60), (1, 61), (0, None)}
+
+
+def test_toxic_words_are_counted_in_every_labelled_text(spark):
+    # made-up texts: each of 9,000 has words of its own, and one of them in 300 has the word that gives it away
+    rows = [(i, int(i % 2 == 0), " ".join(f"w{i}x{k}" for k in range(8)) + (" zounds" if i % 300 == 0 else "")) for i in range(9000)]
+    model = toxicity.train_toxicity(spark.createDataFrame(rows, "doc_id long, toxic int, text string"))
+    assert model.weights["zounds "] == pytest.approx(30 / 30.5)

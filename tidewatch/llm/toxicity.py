@@ -21,7 +21,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from tidewatch.llm.shared import fold, read_table, sample_per_class, stored
+from tidewatch.llm.shared import fold, read_table, stored
 
 #: Letters that a character often stands for.
 LOOKALIKES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g",
@@ -30,6 +30,10 @@ LOOKALIKES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8":
 BEGINNINGS = range(4, 9)
 #: Longest word that is decoded; longer ones are keys, hashes or addresses.
 LONGEST = 40
+#: Log probability of letter triples that were not seen; no triple counts as less likely.
+UNSEEN = -9.0
+#: Features that a task counts before it hands them on.
+COUNTED_AT_ONCE = 1_000_000
 
 #: Multipliers that put hashes of word sequences in different orders; the smallest of each order marks a text.
 _ORDERS = np.array([1, 0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], dtype="u8")
@@ -125,30 +129,33 @@ def without_copies(texts: DataFrame) -> DataFrame:
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             marks = []
-            for text in batch.column(2).to_pylist():
+            for text in batch.column(1).to_pylist():
                 found = (text or "").lower().split()
                 hashes = {xxhash.xxh64_intdigest(" ".join(found[i:i + 5])) for i in range(max(1, len(found) - 4))}
                 values = np.fromiter(hashes, "u8", len(hashes))
                 marks.append([f"{k} {(values * order).min()}" for k, order in enumerate(_ORDERS)])
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(marks, pa.list_(pa.string()))],
-                                             ["_label", "_id", "marks"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(marks, pa.list_(pa.string()))], ["row", "marks"])
 
-    shape = texts.select("_label", "_id").schema
-    marked = texts.select("_label", "_id", "_text").mapInArrow(
-        mark, ", ".join(f"{c.name} {c.dataType.simpleString()}" for c in shape) + ", marks array<string>")
-    copies = (marked.select("_label", "_id", F.explode("marks").alias("mark"))
-              .withColumn("first", F.min("_id").over(Window.partitionBy("_label", "mark")))
-              .where("_id > first").select("_label", "_id").distinct())
-    return texts.join(copies, ["_label", "_id"], "left_anti")
+    row = F.struct("_label", "_id", F.xxhash64("_text").alias("hash"))
+    shape = texts.select(row.alias("row")).schema["row"].dataType.simpleString()
+    marked = texts.select(row.alias("row"), "_text").mapInArrow(mark, f"row {shape}, marks array<string>")
+    # a text is no copy if it comes first among those that share a mark with it, in all orders
+    first = (marked.where("row._id is not null").select("row", F.explode("marks").alias("mark")).groupBy("row._label", "mark")
+             .agg(F.min(F.struct("row._id", "row.hash")).alias("first")))
+    kept = (first.groupBy("_label", "first").count().where(F.col("count") == len(_ORDERS))
+            .groupBy("first._id").agg(F.collect_set(F.concat_ws(" ", "_label", "first.hash")).alias("_kept")))
+    this = F.concat_ws(" ", "_label", F.xxhash64("_text"))
+    return (texts.join(kept.hint("shuffle_hash"), "_id", "left").where(F.col("_id").isNull() | F.array_contains("_kept", this))
+            .select(*texts.columns))
 
 
 def train_toxicity(labelled: DataFrame, label: str = "toxic", key: str = "doc_id", text: str = "text",
-                   rows: int = 4000, most_features: int = 50_000, texts: DataFrame | None = None) -> ToxicityModel:
-    """Learns from about ``rows`` texts of each class, whatever the table's size.
+                   most_features: int = 50_000, texts: DataFrame | None = None) -> ToxicityModel:
+    """Learns from every labelled text.
 
-    ``texts`` has the texts if ``labelled`` doesn't. The labels are chosen first, so no other text is moved. Labels without a key are left out.
+    ``texts`` has the texts if ``labelled`` doesn't. They are moved once, to their labels. Labels without a key are left out.
 
-    Near copies among them count once, or all words of a text with many copies would seem toxic.
+    Near copies count once, or all words of a text with many copies would seem toxic.
 
     A feature counts if chance alone would hardly make any feature lean so far towards toxic
     texts. Its weight is the share of toxic texts among those that have it. At most ``most_features`` weights are kept, those seen most often first.
@@ -156,52 +163,65 @@ def train_toxicity(labelled: DataFrame, label: str = "toxic", key: str = "doc_id
     labelled = labelled.where(F.col(label).isin(0, 1))
     sizes = {r[0]: r[1] for r in labelled.groupBy(label).count().collect()}
     rate = (sizes.get(1, 0) + 0.5) / (sum(sizes.values()) + 1)
-    chosen = stored(sample_per_class(labelled.select(F.col(label).alias("_label"), F.col(key).alias("_id")).distinct(), "_label", "_id", rows), "toxicity-labels")
-    texts = (labelled if texts is None else texts).select(F.col(key).alias("_of"), F.col(text).alias("_text"))
-    # at most twice ``rows`` labels of each class are broadcast
-    sample = texts.join(F.broadcast(chosen), F.col("_of") == F.col("_id")).select("_label", "_id", "_text")
-    sample = stored(without_copies(stored(sample, "toxicity-sample")), "toxicity-texts")
-    used = {r[0]: r[1] for r in sample.groupBy("_label").count().collect()}
+    labels = labelled.select(F.col(label).cast("int").alias("_label"), F.col(key).alias("_id")).distinct()
+    texts = (labelled if texts is None else texts).select(F.col(key).alias("_id"), F.col(text).alias("_text"))
+    learned = without_copies(texts.join(labels.hint("shuffle_hash"), "_id").select("_label", "_id", "_text"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            seen: tuple[Counter[str], Counter[str]] = Counter(), Counter()
+        seen: tuple[Counter[str], Counter[str]] = Counter(), Counter()
+        spelled: Counter[str] = Counter()
+        texts = [0, 0]
+
+        def counts() -> pa.RecordBatch:
             triples: Counter[str] = Counter()
+            for word, n in spelled.items():
+                padded = f"  {word} "
+                for i in range(len(word) + 1):
+                    triples[padded[i:i + 3]] += n
+            names = list({**seen[0], **seen[1]})
+            found = pa.RecordBatch.from_arrays(
+                [pa.array(["", *names, *triples], pa.string()),
+                 pa.array(["texts"] + ["word"] * len(names) + ["letters"] * len(triples), pa.string()),
+                 pa.array([texts[0], *(seen[0][n] for n in names), *triples.values()], pa.int64()),
+                 pa.array([texts[1], *(seen[1][n] for n in names), *[0] * len(triples)], pa.int64())], ["name", "kind", "clean", "toxic"])
+            for counter in (*seen, spelled):
+                counter.clear()
+            texts[:] = 0, 0
+            return found
+
+        for batch in batches:
             for toxic, value in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
                 found = words(value or "")
+                texts[toxic] += 1
                 seen[toxic].update({f for w in found for f in features(w)})
-                for w in found:
-                    if w.isalpha():
-                        padded = f"  {w} "
-                        triples.update(padded[i:i + 3] for i in range(len(w) + 1))
-            names = sorted({*seen[0], *seen[1]})
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(names + list(triples), pa.string()), pa.array([False] * len(names) + [True] * len(triples)),
-                 pa.array([seen[0][n] for n in names] + list(triples.values()), pa.int64()),
-                 pa.array([seen[1][n] for n in names] + [0] * len(triples), pa.int64())], ["name", "letters", "clean", "toxic"])
+                spelled.update(filter(str.isalpha, found))
+                if len(seen[0]) + len(seen[1]) > COUNTED_AT_ONCE:
+                    yield counts()
+        yield counts()
 
-    counted = (sample.select("_label", "_text").mapInArrow(count, "name string, letters boolean, clean long, toxic long")
-               .groupBy("name", "letters").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")))
+    counted = (learned.select("_label", "_text").mapInArrow(count, "name string, kind string, clean long, toxic long")
+               .groupBy("name", "kind").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")))
     counted = stored(counted, "toxicity-features")
-    names = counted.where("not letters").count()
-    share = used.get(1, 0) / max(1, sum(used.values()))
-    # clean texts of the sample stand for more texts than toxic ones
+    names = counted.where("kind = 'word'").count()
+    used = counted.where("kind = 'texts'").select("clean", "toxic").first() or (0, 0)
+    share = used[1] / max(1, sum(used))
+    # where one class has more copies, a text of it stands for more texts
     clean = F.col("clean") * (share * (1 - rate) / (rate * (1 - share)) if 0 < share < 1 else 1.0)
     seen = F.col("toxic") + F.col("clean")
     surprise = (F.col("toxic") * F.log(F.col("toxic") / (seen * share))
                 + F.when(F.col("clean") > 0, F.col("clean") * F.log(F.col("clean") / (seen * (1 - share)))).otherwise(0))
-    kept = (counted.where("not letters and toxic > 0")
+    kept = (counted.where("kind = 'word' and toxic > 0")
             .where((F.col("toxic") > seen * share) & (surprise > math.log(names + 1) + 2))
             .select("name", "toxic", (F.col("toxic") / (F.col("toxic") + clean + 0.5)).alias("weight"))
             .where("weight >= 0.8").orderBy(F.desc("toxic"), "name").limit(most_features).collect()) if 0 < share < 1 else []
     # letter triples of the alphabets in use; rare ones count as unseen
-    triples = (counted.where("letters and clean > 2").orderBy(F.desc("clean"), "name").limit(most_features)
+    triples = (counted.where("kind = 'letters' and clean > 2").orderBy(F.desc("clean"), "name").limit(most_features)
                .select("name", "clean").collect())
     pairs: Counter[str] = Counter()
     for name, n in triples:
         pairs[name[:2]] += n
-    letters = {name: math.log(n / (pairs[name[:2]] + 50)) for name, n in triples}
-    return ToxicityModel({name: weight for name, _, weight in kept}, letters | {"": -9.0}, rate)
+    letters = {name: max(UNSEEN, math.log(n / (pairs[name[:2]] + 50))) for name, n in triples}
+    return ToxicityModel({name: weight for name, _, weight in kept}, letters | {"": UNSEEN}, rate)
 
 
 @lru_cache(maxsize=2)
@@ -234,7 +254,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3
 def train_on_folder(spark: SparkSession, folder: str) -> ToxicityModel:
     """Learns from the folder's documents and toxicity labels, without the fold held out for tests."""
     labels = read_table(spark, folder, "labels").where(fold("doc_id", 4) != 2)
-    return train_toxicity(labels, texts=read_table(spark, folder, "documents"))
+    return train_toxicity(labels, texts=read_table(spark, folder, "documents").where(fold("doc_id", 4) != 2))
 
 
 def toxicity_job(spark: SparkSession, folder: str) -> DataFrame:
