@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
 from tidewatch.operators.state import refreshes, state_bytes
-from tidewatch.streaming.runner import rocksdb_state
+from tidewatch.streaming.runner import rocksdb_state, sent_whole
 
 #: Bytes of state of the stage, and how likely a record replaces its key's state.
 STATE_BYTES = 1_000_000
@@ -24,6 +24,7 @@ REFRESH_PROBABILITY = 0.0001
 BUCKETS = 32
 
 
+@sent_whole
 class _Stage(StatefulProcessor):
     """Passes records on and counts them and the replaced states, by key or lane."""
 

@@ -18,7 +18,7 @@ from pyspark.sql.streaming.stateful_processor import StatefulProcessor, Stateful
 from tidewatch.functions.hashing import DEFAULT_SEED
 from tidewatch.functions.keys import apply_coefficients, rekey_coefficients
 from tidewatch.operators.state import refreshes
-from tidewatch.streaming.runner import rocksdb_state
+from tidewatch.streaming.runner import rocksdb_state, sent_whole
 
 #: Tasks that share the states of a run's stage.
 BUCKETS = 32
@@ -26,6 +26,7 @@ BUCKETS = 32
 COLUMNS = ["run_id", "seq", "stage", "stage_key", "state_version"]
 
 
+@sent_whole
 class _Versions(StatefulProcessor):
     """Remembers how often each state of a bucket was replaced, and the last record that it saw."""
 

@@ -22,7 +22,7 @@ from pyspark.sql.streaming.stateful_processor import StatefulProcessor, Stateful
 from tidewatch.functions.codec import align_down
 from tidewatch.operators import latency as lt
 from tidewatch.sinks import topics as sinks
-from tidewatch.streaming.runner import rocksdb_state, start_batches
+from tidewatch.streaming.runner import rocksdb_state, sent_whole, start_batches
 
 #: Copies of a record are expected within this many milliseconds of the first.
 DEFAULT_COPY_HORIZON_MS = 10 * 60 * 1000
@@ -37,6 +37,7 @@ _COPY = ["data", *_FIRST, "copies"]
 _COPY_TYPE = ", ".join(f"{c} long" for c in _COPY)
 
 
+@sent_whole
 class _Copies(StatefulProcessor):
     """Holds each record's first copy and the number of copies until its run has moved on by ``horizon_ms``."""
 

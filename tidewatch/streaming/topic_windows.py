@@ -27,7 +27,7 @@ from pyspark.sql.streaming.stateful_processor import StatefulProcessor, Stateful
 from tidewatch.functions.codec import decode_input_rows, encode_output
 from tidewatch.functions.keys import apply_coefficients, rekey, rekey_coefficients
 from tidewatch.sinks import topics as sinks
-from tidewatch.streaming.runner import rocksdb_state, start_batches
+from tidewatch.streaming.runner import rocksdb_state, sent_whole, start_batches
 
 #: Tasks that share the groups of a run.
 BUCKETS = 8
@@ -51,6 +51,7 @@ def _reduced(rows: pd.DataFrame, by: list[str]) -> pd.DataFrame:
     return grouped.tail(1).drop(columns="n").merge(grouped["n"].sum().reset_index(), on=by)
 
 
+@sent_whole
 class _PartitionClock(StatefulProcessor):
     """Leaves records out of windows that their partition has passed, and reduces the rest to panes."""
 
@@ -79,6 +80,7 @@ class _PartitionClock(StatefulProcessor):
         pass
 
 
+@sent_whole
 class _OpenWindows(StatefulProcessor):
     """Holds panes until all partitions have passed their windows, or their run is idle for ``idle_ms``."""
 

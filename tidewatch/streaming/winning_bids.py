@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
-from tidewatch.streaming.runner import rocksdb_state
+from tidewatch.streaming.runner import rocksdb_state, sent_whole
 
 
 #: Columns of the state, times in microseconds.
@@ -22,6 +22,7 @@ BID = ["bid_event_id", "bidder", "price", "placed"]
 RESULT = ["event_id", "auction_id", "category", "expires", "bids", "bid_event_id", "bidder", "price"]
 
 
+@sent_whole
 class _Auctioneer(StatefulProcessor):
     def init(self, handle: StatefulProcessorHandle) -> None:
         self._handle = handle
