@@ -104,6 +104,13 @@ def test_passages_are_cut_from_all_but_the_first(spark):
     assert all(passage not in found[i] and len(found[i]) < len(rows[i][1]) for i in range(1, 6))
 
 
+def test_packed_counts_are_short_and_whole():
+    counts = np.array([[0, 0, 0], [1, 0, 255], [256, 2, 0], [3, 1 << 40, 7], [0, 0, (1 << 63) - 1]])
+    rows = context_tree.packed(counts).to_pylist()
+    assert [len(row) for row in rows] == [3, 3, 6, 18, 24]
+    assert (context_tree.unpacked(rows, 3) == counts).all() and context_tree.unpacked([], 3).shape == (0, 3)
+
+
 def test_repeated_passages_go_whole(spark):
     pick = random.Random(11)
     word = lambda: "".join(pick.choice(["ca", "mi", "no", "ver", "de", "los", "net"]) for _ in range(3))

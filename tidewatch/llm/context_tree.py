@@ -181,7 +181,7 @@ def train_contexts(words: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]
 
 
 def score_words(words: DataFrame, size: int, one: np.ndarray, stop: np.ndarray) -> DataFrame:
-    """Rows (word, counts, code): ``code`` is the log10 probability of the word and the blank after it."""
+    """Rows (word, counts, code): ``counts`` are packed, ``code`` is the log10 probability of the word and the blank after it."""
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for words, counts in _steps(batches):
             d = Decisions(words)
@@ -195,16 +195,34 @@ def score_words(words: DataFrame, size: int, one: np.ndarray, stop: np.ndarray)
                 chance = np.where(own < 0, chance, np.where(chance < 0, own, weight * own + (1 - weight) * chance))
             chance[chance < 0] = 0.5
             bits = np.log10(np.where(d.bit, chance, 1 - chance)).sum(axis=0)
-            yield pa.RecordBatch.from_arrays([pa.array(words, pa.binary()), _lists(counts),
+            yield pa.RecordBatch.from_arrays([pa.array(words, pa.binary()), packed(counts),
                                               pa.array(np.bincount(d.word, bits, len(words)), pa.float32())], ["word", "counts", "code"])
 
-    return by_beginning(words, size).mapInArrow(score, "word binary, counts array<long>, code float")
+    return by_beginning(words, size).mapInArrow(score, "word binary, counts binary, code float")
 
 
 def _lists(rows: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(np.arange(len(rows) + 1) * rows.shape[1], pa.int32()), pa.array(rows.ravel()))
 
 
+def packed(counts: np.ndarray) -> pa.Array:
+    """Each row of counts as bytes, as many for each count as the row's largest needs. Every block that has a word gets such a row."""
+    largest = counts.max(axis=1, initial=0)
+    width = 1 + sum((largest >> 8 * i > 0).astype(np.int64) for i in range(1, 8))
+    data = np.ascontiguousarray(counts, dtype="<i8").view(np.uint8).reshape(*counts.shape, 8)
+    used = np.broadcast_to(np.arange(8) < width[:, None, None], data.shape)
+    ends = np.concatenate([[0], np.cumsum(width * counts.shape[1])]).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(counts), [None, pa.py_buffer(ends), pa.py_buffer(data[used])])
+
+
+def unpacked(rows: list[bytes], columns: int) -> np.ndarray:
+    """The counts that :func:`packed` put into each row."""
+    width = np.array([len(row) for row in rows], dtype=np.int64) // columns
+    data = np.zeros((len(rows), columns, 8), dtype=np.uint8)
+    data[np.broadcast_to(np.arange(8) < width[:, None, None], data.shape)] = np.frombuffer(b"".join(rows), dtype=np.uint8)
+    return data.view("<i8")[:, :, 0]
+
+
 def topic_gains(counts: np.ndarray, topics: np.ndarray) -> np.ndarray:
     """Log10 of how much likelier each topic makes each word; ``topics`` are the topics' shares of all words."""
     return np.log10((counts + topics) / (counts.sum(axis=1, keepdims=True) + 1) / topics)
@@ -306,7 +324,7 @@ def score_texts(docs: DataFrame, training: str = "true", key: str = "doc_id", te
     def add_up(texts: pa.Table, costs: pa.Table) -> pa.Table:
         order = np.argsort(costs["number"].to_numpy())
         code, size = (costs[c].to_numpy()[order] for c in ("code", "size"))
-        counts = costs["counts"].combine_chunks().flatten().to_numpy().reshape(len(order), -1)[order] if len(order) else np.zeros((0, len(shares)))
+        counts = unpacked(costs["counts"].to_pylist(), len(shares))[order]
         seen, gains, code = counts.sum(axis=1), topic_gains(counts, shares), code.astype(np.float64)
         base = np.log10((seen + 1) / (total + distinct + 1))
         rows = [np.frombuffer(x.as_py(), dtype=np.int32) for x in texts["numbers"]]
