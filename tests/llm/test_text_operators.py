@@ -189,6 +189,27 @@ def test_neighbours_and_unusable_vectors(spark):
     assert nearest.nearest_neighbours(table.limit(0)).count() == 0
 
 
+def test_words_with_one_beginning_are_counted_in_parts(monkeypatch):
+    pick = random.Random(5)
+    words = sorted({("harbour" + "".join(pick.choices("abe\x01", k=pick.randint(0, 9)))).encode() for _ in range(3000)})
+    counts = np.array([[pick.randint(0, 9), 1] for _ in words])
+    whole = context_tree.Decisions(words)
+    group, *expected = whole.counted_beginnings(counts.sum(axis=1))
+    expected = dict(zip(whole.beginnings.ravel(), zip(*(n[group.ravel()] for n in expected), strict=True), strict=True))
+    monkeypatch.setattr(context_tree, "STEP_WORDS", 100)
+    again, estimates = set(), 0
+    for part, _, total, shared in context_tree.in_parts([(words, counts)]):
+        assert len(part) < 200
+        d = context_tree.Decisions(part)
+        group, zeros, ones = d.counted_beginnings(total, shared)
+        found = zip(d.beginnings.ravel(), zeros[group.ravel()], ones[group.ravel()], strict=True)
+        assert all(expected[key] == (z, o) or (key in again and z == o == 0) for key, z, o in found)
+        estimates += context_tree.log_estimate(zeros, ones).sum()
+        shared.use_up(d.beginnings)
+        again.update(d.beginnings.ravel())
+    assert estimates == pytest.approx(sum(context_tree.log_estimate(*np.array(list(expected.values())).T)))
+
+
 def test_likelihood_is_a_distribution_over_next_bytes(spark):
     docs = spark.createDataFrame([(i, "tide tides tidal " * 20) for i in range(20)] + [(99, "tide tides"), (98, "zqx wvk")], "doc_id long, text string")
     found = {r.doc_id: r for r in context_tree.score_texts(docs, training="_key < 50").collect()}

@@ -19,7 +19,7 @@ counted where their words are.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -74,8 +74,8 @@ class Decisions:
         where = begins[self.word] + at
         byte = data[where].astype(np.uint64)
         #: One row per bit, highest first: the bits before it with a leading one, and the bit.
-        self.path = np.stack([(byte | np.uint64(256)) >> np.uint64(8 - j) for j in range(8)])
-        self.bit = np.stack([(byte >> np.uint64(7 - j)) & np.uint64(1) for j in range(8)]).astype(bool)
+        self.path = np.stack([((byte | np.uint64(256)) >> np.uint64(8 - j)).astype(np.uint16) for j in range(8)])
+        self.bit = np.stack([((byte >> np.uint64(7 - j)) & np.uint64(1)).astype(bool) for j in range(8)])
         context = np.zeros(len(where), dtype=np.uint64)
         self.contexts = [context]
         for d in range(1, DEPTH + 1):
@@ -88,22 +88,59 @@ class Decisions:
             total = np.concatenate([[np.uint64(0)], np.cumsum(mixed(data.astype(np.uint64) + np.uint64(7)) * powers)])
             back = np.cumprod(np.full(len(data), _INVERSE, dtype=np.uint64))
             start = begins[self.word[self.deep]]
-            beginning = mixed((total[where[self.deep]] - total[start]) * back[start])
-            self.beginnings = mixed(beginning + self.path[:, self.deep] * np.uint64(_BASE))
+            self.prefixes = mixed((total[where[self.deep]] - total[start]) * back[start])
+            self.beginnings = mixed(self.prefixes + self.path[:, self.deep].astype(np.uint64) * np.uint64(_BASE))
 
     def slots(self, depth: int) -> np.ndarray:
         with np.errstate(over="ignore"):
-            key = self.contexts[depth] * np.uint64(_BASE) + np.uint64(depth + 1)
-            return (mixed(mixed(key) + self.path * np.uint64(0xD1342543DE82EF95)) >> np.uint64(20)).astype(np.int64) & (SLOTS - 1)
+            key = mixed(self.contexts[depth] * np.uint64(_BASE) + np.uint64(depth + 1))
+            # a row at a time, as only the slots themselves are small
+            return np.stack([((mixed(key + path.astype(np.uint64) * np.uint64(0xD1342543DE82EF95)) >> np.uint64(20)) & np.uint64(SLOTS - 1)).astype(np.int32)
+                             for path in self.path])
 
-    def counted_beginnings(self, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For each decision after a long beginning, its group, and each group's zeros and ones in training."""
-        _, group = np.unique(self.beginnings, return_inverse=True)
+    def counted_beginnings(self, counts: np.ndarray, shared: SharedCounts | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For each decision after a long beginning, its group, and each group's zeros and ones in training.
+
+        Groups in ``shared`` have their counts from there.
+        """
+        keys, group = np.unique(self.beginnings, return_inverse=True)
         group = group.reshape(self.beginnings.shape)
         weight = np.broadcast_to(counts[self.word[self.deep]], group.shape)
         bit = self.bit[:, self.deep]
-        size = int(group.max(initial=-1)) + 1
-        return group, *(np.bincount(group.ravel(), (weight * b).ravel(), size) for b in (~bit, bit))
+        zeros, ones = (np.bincount(group.ravel(), (weight * b).ravel(), len(keys)) for b in (~bit, bit))
+        if shared:
+            here, at = shared.find(keys)
+            zeros[here], ones[here] = shared.zeros[at], shared.ones[at]
+        return group, zeros, ones
+
+
+class SharedCounts:
+    """Zeros and ones after the long beginnings that several parts of some sorted words have."""
+
+    def __init__(self, parts: list[tuple[list[bytes], np.ndarray]]) -> None:
+        # words with an equal beginning are neighbours, so the first word of a later part has each shared one
+        common = np.unique(Decisions([words[0] for words, _ in parts[1:]]).prefixes)
+        found = []
+        for words, counts in parts:
+            d = Decisions(words)
+            deep = np.isin(d.prefixes, common)
+            bit = d.bit[:, d.deep][:, deep].ravel()
+            weight = np.broadcast_to(counts[d.word[d.deep][deep]], (8, int(deep.sum()))).ravel()
+            keys, group = np.unique(d.beginnings[:, deep].ravel(), return_inverse=True)
+            found.append((keys, *(np.bincount(group, weight * b, len(keys)) for b in (~bit, bit))))
+        keys, zeros, ones = (np.concatenate(column) for column in zip(*found, strict=True))
+        self.keys, group = np.unique(keys, return_inverse=True)
+        self.zeros, self.ones = (np.bincount(group, n, len(self.keys)) for n in (zeros, ones))
+
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of the sorted ``keys`` are shared, and their places here."""
+        _, here, at = np.intersect1d(keys, self.keys, assume_unique=True, return_indices=True)
+        return here, at
+
+    def use_up(self, keys: np.ndarray) -> None:
+        """Sets the counts of ``keys`` to zero, so that later parts don't add them again."""
+        at = np.isin(self.keys, keys)
+        self.zeros[at] = self.ones[at] = 0
 
 
 def _steps(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[bytes], np.ndarray]]:
@@ -116,16 +153,25 @@ def _steps(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[bytes], np.
         more = batch.column(1).flatten().to_numpy().reshape(len(batch), -1)
         counts = np.concatenate([counts, more]) if words else more
         words += batch.column(0).to_pylist()
-        while len(words) > STEP_WORDS:
-            cut = next((i for i in range(STEP_WORDS, len(words)) if words[i][:DEPTH] != words[i - 1][:DEPTH]), None)
-            if cut is None:
-                break
+        while len(words) > STEP_WORDS and words[-1][:DEPTH] != words[STEP_WORDS - 1][:DEPTH]:
+            cut = next(i for i in range(STEP_WORDS, len(words)) if words[i][:DEPTH] != words[i - 1][:DEPTH])
             yield words[:cut], counts[:cut]
             words, counts = words[cut:], counts[cut:]
     if words:
         yield words, counts
 
 
+def in_parts(steps: Iterable[tuple[list[bytes], np.ndarray]]) -> Iterator[tuple[list[bytes], np.ndarray, np.ndarray, SharedCounts | None]]:
+    """Words, their counts by topic and in all, fewer than twice ``STEP_WORDS`` at a time, however many have an equal beginning."""
+    for words, counts in steps:
+        total = counts.sum(axis=1).astype(np.float64)
+        n = max(1, round(len(words) / STEP_WORDS))
+        parts = [slice(len(words) * i // n, len(words) * (i + 1) // n) for i in range(n)]
+        shared = SharedCounts([(words[part], total[part]) for part in parts]) if n > 1 else None
+        for part in parts:
+            yield words[part], counts[part], total[part], shared
+
+
 def by_beginning(words: DataFrame, size: int) -> DataFrame:
     """Words (word, counts) with an equal beginning next to each other, about ``TASK_WORDS`` in a task."""
     tasks = max(1, size // TASK_WORDS)
@@ -138,8 +184,8 @@ def train_contexts(words: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen, deeper = np.zeros((2, SLOTS)), np.zeros(SLOTS)
         parent, depth_of = np.zeros(SLOTS, dtype=np.int32), np.zeros(SLOTS, dtype=np.int8)
-        for words, counts in _steps(batches):
-            d, counts = Decisions(words), counts.sum(axis=1).astype(np.float64)
+        for words, _, counts, shared in in_parts(_steps(batches)):
+            d = Decisions(words)
             weight = np.broadcast_to(counts[d.word], d.bit.shape)
             above = d.slots(0)
             for depth in range(DEPTH + 1):
@@ -148,10 +194,12 @@ def train_contexts(words: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]
                 seen[1] += np.bincount(slots.ravel(), (weight * d.bit).ravel(), SLOTS)
                 parent[slots], depth_of[slots] = above, depth
                 above = slots
-            group, zeros, ones = d.counted_beginnings(counts)
+            group, zeros, ones = d.counted_beginnings(counts, shared)
             owner = np.zeros(len(zeros), dtype=np.int64)
             owner[group] = above[:, d.deep]
             deeper += np.bincount(owner, log_estimate(zeros, ones), SLOTS)
+            if shared:
+                shared.use_up(d.beginnings)
         used = np.flatnonzero(seen.any(axis=0))
         for part in np.array_split(used, len(used) // 100_000 + 1):
             yield pa.RecordBatch.from_arrays(
@@ -183,9 +231,9 @@ def train_contexts(words: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]
 def score_words(words: DataFrame, size: int, one: np.ndarray, stop: np.ndarray) -> DataFrame:
     """Rows (word, counts, code): ``counts`` are packed, ``code`` is the log10 probability of the word and the blank after it."""
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for words, counts in _steps(batches):
+        for words, counts, total, shared in in_parts(_steps(batches)):
             d = Decisions(words)
-            group, zeros, ones = d.counted_beginnings(counts.sum(axis=1).astype(np.float64))
+            group, zeros, ones = d.counted_beginnings(total, shared)
             chance = np.full(d.bit.shape, -1.0)
             known = (zeros + ones > 0)[group]
             chance[:, d.deep] = np.where(known, ((ones + 0.5) / (zeros + ones + 1))[group], -1.0)
