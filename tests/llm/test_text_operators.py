@@ -1,5 +1,6 @@
 """Text operators on small made-up rows: exact results, and odd rows that must not stop a job."""
 
+import math
 import os
 import random
 from itertools import combinations
@@ -109,6 +110,14 @@ def test_packed_counts_are_short_and_whole():
     rows = context_tree.packed(counts).to_pylist()
     assert [len(row) for row in rows] == [3, 3, 6, 18, 24]
     assert (context_tree.unpacked(rows, 3) == counts).all() and context_tree.unpacked([], 3).shape == (0, 3)
+    numbers = np.array([0, 255, 256, 70_000, 1 << 24], dtype=np.int32)
+    assert (context_tree.from_places(context_tree.by_place(numbers)) == numbers).all()
+
+
+def test_log_estimate_of_small_and_large_counts():
+    zeros, ones = np.array([0, 1, 3, 2047, 5000.0]), np.array([0, 0, 2, 1, 70_000.0])
+    exact = [math.lgamma(z + 0.5) + math.lgamma(o + 0.5) - math.lgamma(z + o + 1) - math.log(math.pi) for z, o in zip(zeros, ones, strict=True)]
+    assert context_tree.log_estimate(zeros, ones) == pytest.approx(exact, abs=1e-7)
 
 
 def test_repeated_passages_go_whole(spark):

@@ -19,7 +19,9 @@ counted where their words are.
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -45,7 +47,16 @@ def mixed(x: np.ndarray) -> np.ndarray:
 
 def log_estimate(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     """Log probability that the estimator gives to so many zeros and ones, in any order."""
-    return _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - _log_gamma(zeros + ones + 1) - math.log(math.pi)
+    return _log_gamma_of_half(2 * zeros + 1) + _log_gamma_of_half(2 * ones + 1) - _log_gamma_of_half(2 * (zeros + ones) + 2) - math.log(math.pi)
+
+
+def _log_gamma_of_half(twice: np.ndarray) -> np.ndarray:
+    """For whole numbers of halves; most are small and are looked up."""
+    at = np.minimum(twice, len(_SMALL) - 1).astype(np.int64)
+    found = _SMALL[at]
+    large = at == len(_SMALL) - 1
+    found[large] = _log_gamma(twice[large] / 2)
+    return found
 
 
 def _log_gamma(x: np.ndarray) -> np.ndarray:
@@ -60,6 +71,10 @@ def _log_gamma(x: np.ndarray) -> np.ndarray:
     return series - np.where(small, np.log(np.where(small, shift, 1.0)), 0.0)
 
 
+#: Log gamma of 1/2, 1, 3/2 and so on; there is none of 0.
+_SMALL = np.concatenate([[np.inf], _log_gamma(np.arange(1, 4096) / 2)])
+
+
 class Decisions:
     """All bytes of some words as decisions: slots by depth, and keys of the word beginnings before them."""
 
@@ -271,6 +286,16 @@ def unpacked(rows: list[bytes], columns: int) -> np.ndarray:
     return data.view("<i8")[:, :, 0]
 
 
+def by_place(numbers: np.ndarray) -> bytes:
+    """32-bit numbers as bytes: the lowest bytes of all, then the next ones. The high ones, mostly zero, compress to little."""
+    return numbers.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def from_places(data: bytes) -> np.ndarray:
+    """The numbers that :func:`by_place` wrote."""
+    return np.ascontiguousarray(np.frombuffer(data, dtype=np.uint8).reshape(4, -1).T).view("<i4")[:, 0]
+
+
 def topic_gains(counts: np.ndarray, topics: np.ndarray) -> np.ndarray:
     """Log10 of how much likelier each topic makes each word; ``topics`` are the topics' shares of all words."""
     return np.log10((counts + topics) / (counts.sum(axis=1, keepdims=True) + 1) / topics)
@@ -280,7 +305,7 @@ def text_code(numbers: np.ndarray, code: np.ndarray, gains: np.ndarray, topics:
     """Log10 probability of a text, given as numbers of words, from the words' own ones."""
     so_far = np.log10(topics) + np.concatenate([np.zeros((1, len(topics))), np.cumsum(gains[numbers], axis=0)])
     most = so_far.max(axis=1)
-    all_topics = most + np.log10((10 ** (so_far - most[:, None])).sum(axis=1))
+    all_topics = most + np.log10((np.exp((so_far - most[:, None]) * math.log(10))).sum(axis=1))
     own = code[numbers] + np.diff(all_topics) + math.log10(REUSE)
     order = np.argsort(numbers, kind="stable")
     ordered = numbers[order]
@@ -295,13 +320,13 @@ def number_words(docs: DataFrame, topics: int) -> DataFrame:
     """Documents as word numbers, and the numbered words, per block of documents.
 
     ``docs`` has ``_key``, ``_text``, ``_training`` and ``_topic``, a number below ``topics``.
-    Rows of documents have ``_key``, ``training`` and ``numbers``; rows of words have
+    Rows of documents have ``_key``, ``training``, ``numbers`` and ``size``, the bytes of all words and their ends; rows of words have
     ``number``, ``word`` and their ``counts`` by topic in the block's training texts.
     """
     kind = docs.schema["_key"].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        numbers: dict[bytes, int] = {}
+        numbers: dict[bytes, int] = defaultdict(count().__next__)
         counts = np.zeros((topics, 1 << 16), dtype=np.int64)
         block, tokens = TaskContext.get().partitionId() << 24, 0
 
@@ -311,36 +336,37 @@ def number_words(docs: DataFrame, topics: int) -> DataFrame:
                 part = words[at:at + 100_000]
                 n = len(part)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([block] * n, pa.int64()), pa.nulls(n, key_type), pa.nulls(n, pa.bool_()), pa.nulls(n, pa.binary()),
+                    [pa.array([block] * n, pa.int64()), pa.nulls(n, key_type), pa.nulls(n, pa.bool_()), pa.nulls(n, pa.binary()), pa.nulls(n, pa.int64()),
                      pa.array(np.arange(at, at + n), pa.int32()), pa.array(part, pa.binary()),
                      _lists(counts[:, at:at + n].T)], names)
 
-        names = ["block", "_key", "training", "numbers", "number", "word", "counts"]
+        names = ["block", "_key", "training", "numbers", "size", "number", "word", "counts"]
         key_type = pa.int64()
         for batch in batches:
             key_type = batch.column(0).type
-            coded = []
+            coded, sizes = [], []
             for text, trains, topic in zip(batch.column(1), *(batch.column(i).to_pylist() for i in (2, 3)), strict=True):
                 words = (text.as_py() or "").encode().lower().split()  # bytes: A to Z and ASCII white space only
                 words.append(b"")  # the end
-                own = np.array([numbers.setdefault(w, len(numbers)) for w in words], dtype=np.int32)
+                own = np.fromiter(map(numbers.__getitem__, words), np.int32, len(words))
                 if len(numbers) > counts.shape[1]:
                     counts = np.pad(counts, ((0, 0), (0, len(numbers))))
                 if trains:
                     np.add.at(counts[topic], own, 1)
                 tokens += len(own)
-                coded.append(own.tobytes())
+                coded.append(by_place(own))
+                sizes.append(sum(map(len, words)) + len(words))
             n = len(coded)
             yield pa.RecordBatch.from_arrays(
-                [pa.array([block] * n, pa.int64()), batch.column(0), batch.column(2), pa.array(coded, pa.binary()),
+                [pa.array([block] * n, pa.int64()), batch.column(0), batch.column(2), pa.array(coded, pa.binary()), pa.array(sizes, pa.int64()),
                  pa.nulls(n, pa.int32()), pa.nulls(n, pa.binary()), pa.nulls(n, pa.list_(pa.int64()))], names)
             if tokens > BLOCK_TOKENS:
                 yield from vocabulary()
-                numbers, counts, tokens, block = {}, np.zeros((topics, 1 << 16), dtype=np.int64), 0, block + 1
+                numbers, counts, tokens, block = defaultdict(count().__next__), np.zeros((topics, 1 << 16), dtype=np.int64), 0, block + 1
         yield from vocabulary()
 
     return docs.select("_key", "_text", "_training", "_topic").mapInArrow(
-        run, f"block long, _key {kind}, training boolean, numbers binary, number int, word binary, counts array<long>")
+        run, f"block long, _key {kind}, training boolean, numbers binary, size long, number int, word binary, counts array<long>")
 
 
 def score_texts(docs: DataFrame, training: str = "true", key: str = "doc_id", text: str = "text",
@@ -366,25 +392,24 @@ def score_texts(docs: DataFrame, training: str = "true", key: str = "doc_id", te
     total = sum(by_topic)
     shares = (np.array(by_topic) + 1) / (total + len(by_topic))
     scored = score_words(words, size, *train_contexts(words, size))
-    costs = vocabulary.select("block", "number", "word").join(scored, "word").select(
-        "block", "number", "counts", "code", F.length("word").alias("size"))
+    costs = vocabulary.select("block", "number", "word").join(scored, "word").select("block", "number", "counts", "code")
 
     def add_up(texts: pa.Table, costs: pa.Table) -> pa.Table:
         order = np.argsort(costs["number"].to_numpy())
-        code, size = (costs[c].to_numpy()[order] for c in ("code", "size"))
+        code = costs["code"].to_numpy()[order].astype(np.float64)
         counts = unpacked(costs["counts"].to_pylist(), len(shares))[order]
-        seen, gains, code = counts.sum(axis=1), topic_gains(counts, shares), code.astype(np.float64)
+        seen, gains = counts.sum(axis=1), topic_gains(counts, shares)
         base = np.log10((seen + 1) / (total + distinct + 1))
-        rows = [np.frombuffer(x.as_py(), dtype=np.int32) for x in texts["numbers"]]
-        sums = [(len(r), int((seen[r] > 0).sum()), float(base[r].sum()), text_code(r, code, gains, shares), int(size[r].sum()) + len(r)) for r in rows]
-        count, n_known, base_sum, code_sum, n_bytes = zip(*sums, strict=True) if sums else ((),) * 5
-        return pa.table({"_key": texts["_key"], "training": texts["training"], "n_tokens": pa.array(count, pa.int64()),
+        rows = [from_places(x.as_py()) for x in texts["numbers"]]
+        sums = [(len(r), int((seen[r] > 0).sum()), float(base[r].sum()), text_code(r, code, gains, shares)) for r in rows]
+        n_tokens, n_known, base_sum, code_sum = zip(*sums, strict=True) if sums else ((),) * 4
+        return pa.table({"_key": texts["_key"], "training": texts["training"], "n_tokens": pa.array(n_tokens, pa.int64()),
                          "n_known": pa.array(n_known, pa.int64()), "base_score": pa.array(base_sum, pa.float64()),
                          "score": pa.array(code_sum, pa.float64()),
-                         "bits_per_byte": pa.array([-s / math.log10(2) / n for s, n in zip(code_sum, n_bytes)], pa.float64())})
+                         "bits_per_byte": pa.array([-s / math.log10(2) / n for s, n in zip(code_sum, texts["size"].to_pylist(), strict=True)], pa.float64())})
 
     kind = docs.schema[key].dataType.simpleString()
-    texts = numbered.where("numbers is not null").select(F.col("block").alias("text_block"), "_key", "training", "numbers")
+    texts = numbered.where("numbers is not null").select(F.col("block").alias("text_block"), "_key", "training", "numbers", "size")
     return (texts.groupBy("text_block").cogroup(costs.groupBy("block")).applyInArrow(
         add_up, f"_key {kind}, training boolean, n_tokens long, n_known long, base_score double, score double, bits_per_byte double")
         .withColumn("train_tokens", F.lit(int(total)).cast("long")).withColumnRenamed("_key", key))
